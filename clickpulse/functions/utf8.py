@@ -4,38 +4,54 @@ Spark decides validity on the JVM (``is_valid_utf8``); only the rare invalid
 payloads reach this vectorised helper, which measures the ill-formed parts
 the way the Unicode standard delimits them (each maximal ill-formed subpart
 counted by its length; overlong forms and surrogates are ill-formed).
+Python's UTF-8 decoder reports exactly those subparts.
 """
 
 from __future__ import annotations
 
-import codecs
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _count_handler(err: UnicodeDecodeError):
-    _count_handler.total += err.end - err.start
-    return ("", err.end)
-
-
-_count_handler.total = 0
-codecs.register_error("clickpulse_count_bad", _count_handler)
-
-
-def bad_byte_count(data: bytes | None) -> int | None:
+def bad_byte_count(data) -> int | None:
     """Number of bytes outside well-formed UTF-8 sequences."""
     if data is None:
         return None
-    _count_handler.total = 0
-    bytes(data).decode("utf-8", errors="clickpulse_count_bad")
-    return _count_handler.total
-
-
-@F.pandas_udf("bigint")
-def bad_utf8_bytes(values: pd.Series) -> pd.Series:
-    return values.map(bad_byte_count).astype("Int64")
+    data = bytes(data)
+    total, start = 0, 0
+    while True:
+        try:
+            data[start:].decode("utf-8")
+            return total
+        except UnicodeDecodeError as err:
+            total += err.end - err.start
+            start += err.end
+
+
+def _make_udf():
+    def count_bad(values: pd.Series) -> pd.Series:
+        def one(data):
+            if data is None:
+                return None
+            data = bytes(data)
+            total, start = 0, 0
+            while True:
+                try:
+                    data[start:].decode("utf-8")
+                    return total
+                except UnicodeDecodeError as err:
+                    total += err.end - err.start
+                    start += err.end
+
+        return values.map(one).astype("Int64")
+
+    return F.pandas_udf(count_bad, "bigint")
+
+
+# Defined inside a factory so the worker receives the code itself and needs
+# no import of this package.
+bad_utf8_bytes = _make_udf()
 
 
 def is_valid_utf8(value: Column) -> Column:
