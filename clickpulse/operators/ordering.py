@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.session import checkpoint_root, ensure_checkpoint_dir
+
 
 def _parts(df: DataFrame, parts: int | None) -> int:
     if parts:
@@ -28,10 +30,16 @@ def with_ordinal(df: DataFrame, order_col: str, name: str = "ordinal", parts: in
 
     One range shuffle; inside a sorted slice the position is the row index
     that ``monotonically_increasing_id`` encodes in its low 33 bits, and the
-    slice offsets come from a table with one row per slice.
+    slice offsets come from a table with one row per slice.  The sliced rows
+    are checkpointed once, so slice sizes and positions come from the same
+    materialised partitioning (adaptive execution may otherwise coalesce
+    two evaluations differently), and a lost executor cannot renumber them.
     """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, checkpoint_root(spark))
     sliced = range_slices(df, order_col, parts).sortWithinPartitions(order_col)
     ranked = sliced.withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    ranked = ranked.checkpoint()
     sizes = ranked.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_slice",
@@ -48,7 +56,9 @@ def with_ordinal(df: DataFrame, order_col: str, name: str = "ordinal", parts: in
 
 def with_prior_max(df: DataFrame, order_col: str, value_col: str, name: str, parts: int | None = None) -> DataFrame:
     """Add the greatest ``value_col`` over all rows strictly before each row."""
-    sliced = range_slices(df, order_col, parts)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, checkpoint_root(spark))
+    sliced = range_slices(df, order_col, parts).checkpoint()
     before_in_slice = Window.partitionBy("_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_in_slice", F.max(value_col).over(before_in_slice))
     slice_max = local.groupBy("_slice").agg(F.max(value_col).alias("_m"))
