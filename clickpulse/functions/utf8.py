@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def bad_byte_count(data) -> int | None:
@@ -46,7 +47,7 @@ def _make_udf():
 
         return values.map(one).astype("Int64")
 
-    return F.pandas_udf(count_bad, "bigint")
+    return F.pandas_udf(count_bad, T.LongType())
 
 
 # Defined inside a factory so the worker receives the code itself and needs

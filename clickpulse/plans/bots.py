@@ -9,7 +9,10 @@ from clickpulse.operators.clicks import timed_clicks
 from clickpulse.session import use_utc
 from clickpulse.sources.tables import click_messages, reviewed_users
 
-MINUTE = F.date_trunc("minute", "event_time")
+def _minute() -> F.Column:
+    return F.date_trunc("minute", "event_time")
+
+
 
 
 def _timed(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +23,7 @@ def _timed(spark: SparkSession, root: str) -> DataFrame:
 def bot_suspects_by_ip(spark: SparkSession, root: str, threshold: int = 30) -> DataFrame:
     """(minute, IP) pairs with at least ``threshold`` clicks."""
     t = _timed(spark, root).where(F.col("ip_address").isNotNull())
-    g = t.groupBy(MINUTE.alias("window_start"), "ip_address").agg(
+    g = t.groupBy(_minute().alias("window_start"), "ip_address").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.countDistinct("user_id").alias("users"),
         F.countDistinct("page_url").alias("pages"),
@@ -30,7 +33,7 @@ def bot_suspects_by_ip(spark: SparkSession, root: str, threshold: int = 30) -> D
 
 def bot_suspects_by_user(spark: SparkSession, root: str, per_minute: int = 20, per_day: int = 2000) -> DataFrame:
     """Visitors whose busiest minute or day passes the rate or volume rule."""
-    per_min = _timed(spark, root).groupBy("user_id", MINUTE.alias("m")).agg(F.count(F.lit(1)).alias("c"))
+    per_min = _timed(spark, root).groupBy("user_id", _minute().alias("m")).agg(F.count(F.lit(1)).alias("c"))
     per_day_ = per_min.groupBy("user_id", F.to_date("m").alias("d")).agg(
         F.sum("c").alias("dc"), F.max("c").alias("mc")
     )
@@ -48,7 +51,7 @@ def bot_suspects_by_user(spark: SparkSession, root: str, per_minute: int = 20, p
 def user_click_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One behaviour profile per visitor: volume, breadth, rate and page mix."""
     t = _timed(spark, root)
-    per_min = t.groupBy("user_id", MINUTE.alias("m")).agg(F.count(F.lit(1)).alias("c"))
+    per_min = t.groupBy("user_id", _minute().alias("m")).agg(F.count(F.lit(1)).alias("c"))
     rate = per_min.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("active_minutes"), F.max("c").alias("max_per_minute")
     )
@@ -93,7 +96,7 @@ def latest_user_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_flagged_users(clicks: DataFrame, per_minute: int = 20) -> DataFrame:
     """Visitors with at least ``per_minute`` clicks in some UTC minute."""
-    per_min = clicks.groupBy("user_id", MINUTE.alias("m")).agg(F.count(F.lit(1)).alias("c"))
+    per_min = clicks.groupBy("user_id", _minute().alias("m")).agg(F.count(F.lit(1)).alias("c"))
     return per_min.where(F.col("c") >= per_minute).select("user_id").distinct()
 
 
