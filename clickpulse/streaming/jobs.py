@@ -298,3 +298,68 @@ def user_sessions_stream(messages: DataFrame, path: str, checkpoint: str, gap: s
         F.max_by("page_url", order).alias("exit_page"),
     ).drop("s")
     return start(sessions, checkpoint, name, "append", sink_format="parquet", path=path, available_now=available_now)
+
+
+LOG_KEY = ("query_name", "window_start", "page_url")
+
+
+def _latest_rows(df: DataFrame) -> DataFrame:
+    """Highest-batch row per (query_name, window_start, page_url); equal copies collapse."""
+    best = F.max_by(F.struct("window_end", "click_count", "month", "batch_id"), "batch_id")
+    return df.groupBy(*LOG_KEY).agg(best.alias("r")).select(
+        *LOG_KEY, "r.window_end", "r.click_count", "r.month", "r.batch_id"
+    )
+
+
+def upsert_writer(target: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer merging log rows into a keyed, month-partitioned table.
+
+    Only the months a batch touches are read, merged with the batch (the
+    higher batch_id wins, so older or repeated rows change nothing), cut
+    from their lineage by a checkpoint and written back by dynamic partition
+    overwrite, one rename per month.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        incoming = _latest_rows(batch).persist()
+        try:
+            months = [r["month"] for r in incoming.select("month").distinct().collect()]
+            if not months:
+                return
+            merged = incoming
+            try:
+                current = spark.read.parquet(target).where(F.col("month").isin(months))
+                merged = _latest_rows(current.select(*incoming.columns).unionByName(incoming))
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                    raise
+            merged = merged.checkpoint()
+            write_batch_partitions(merged, target, partitions=("month",), sort=SORT)
+        finally:
+            incoming.unpersist()
+
+    return write
+
+
+def upsert_window_counts(log_stream: DataFrame, target: str, checkpoint: str, name: str = "serving_upsert",
+                         available_now: bool = True) -> StreamingQuery:
+    """Stream serving-log rows into a table with one current total per key."""
+    from clickpulse.session import checkpoint_root, ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(log_stream.sparkSession, checkpoint_root(log_stream.sparkSession))
+    return start(log_stream, checkpoint, name, "append", upsert_writer(target), available_now=available_now)
+
+
+LATE_SCHEMA = ("msg_id bigint, event_time timestamp, page_url string, window_end timestamp, "
+               "threshold timestamp, batch_id bigint")
+
+
+def read_output(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A job's output table, empty with the given schema when no batch has written rows yet."""
+    import os
+
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and not os.path.exists(local):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path)
