@@ -14,8 +14,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    Parsing payloads is the CPU-heavy step; a topic copy stored as a few
+    large row groups would otherwise be parsed by a few tasks.  Larger
+    inputs already have enough splits and are left as they are.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def click_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "click_messages")
+    """The stored topic, spread over the cluster's cores for parsing."""
+    return spread(read_table(spark, root, "click_messages"))
 
 
 def window_counts_log(spark: SparkSession, root: str) -> DataFrame:
