@@ -363,3 +363,54 @@ def read_output(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if "://" not in path and not os.path.exists(local):
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(path)
+
+
+ALERT_SCHEMA = "window_start timestamp, page_url string, click_count bigint, prev_count bigint, batch_id bigint"
+
+
+def drop_alert_writer(changes_path: str, alerts_path: str, ratio: float = 0.5,
+                      min_prev: int = 10) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer raising drop alerts from the running per-minute totals.
+
+    The batch's changed totals are stored under its batch id; the latest
+    totals so far are then compared minute over minute (absent minutes count
+    as zero, the newest minute is still open and skipped), and alerts not
+    raised by an earlier batch are stored under this batch id.
+    """
+    from clickpulse.operators import series
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = serving_projection(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_batch_partitions(rows, changes_path, partitions=("batch_id",), sort=SORT)
+        changes = read_output(spark, changes_path, "window_start timestamp, window_end timestamp, page_url string, "
+                                                   "click_count bigint, batch_id bigint")
+        latest = changes.groupBy("window_start", "page_url").agg(F.max_by("click_count", "batch_id").alias("click_count"))
+        lo, hi = series.span(latest)
+        if lo is None:
+            return
+        pairs = series.previous_minute_pairs(latest, hi=hi - 1)
+        alerts = pairs.where(
+            (F.col("prev_count") >= min_prev) & (F.col("click_count") <= F.lit(ratio) * F.col("prev_count"))
+        ).select("window_start", "page_url", "click_count", "prev_count")
+        earlier = read_output(spark, alerts_path, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
+        new = alerts.join(earlier.select("window_start", "page_url"), ["window_start", "page_url"], "left_anti")
+        new = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_batch_partitions(new, alerts_path, partitions=("batch_id",), sort=SORT)
+
+    return write
+
+
+def critical_drop_alerts(messages: DataFrame, critical_pages: DataFrame, changes_path: str, alerts_path: str,
+                         checkpoint: str, ratio: float = 0.5, min_prev: int = 10, name: str = "critical_drop_alerts",
+                         available_now: bool = True) -> StreamingQuery:
+    """Sharp-drop alerts on critical pages while the stream runs.
+
+    ``critical_pages`` (column ``page_url``) is a small static table joined
+    to the stream before the watermarked count, so only watched pages keep
+    state.
+    """
+    clicks = timed_clicks(messages).join(F.broadcast(critical_pages.select("page_url").distinct()), "page_url")
+    counts = window_counts(clicks.withWatermark("event_time", WATERMARK_DELAY))
+    return start(counts, checkpoint, name, "update", drop_alert_writer(changes_path, alerts_path, ratio, min_prev),
+                 available_now=available_now)
