@@ -2,12 +2,12 @@
 
 Each iteration joins the current ranks with the edge table on the source
 page and sums the contributions per target page, so the work is spread by
-page like any join.  Pages without out-edges send their rank to a reserved
-key in the same aggregation; that one number is then spread evenly with the
-uniform teleport.  The ranks are checkpointed to the cluster's checkpoint
-folder every ``checkpoint_every`` iterations, which cuts the lineage and
-bounds recomputation after a lost executor; in between, each iteration's
-aggregate is cached so the next plan builds on it.
+page like any join.  Pages without out-edges and the teleport both spread
+uniformly, and in that case PageRank is the normalised fixed point of the
+iteration in which dangling rank simply leaks away (no global sum per
+iteration).  Blocks of iterations are chained lazily and checkpointed to the
+cluster's checkpoint folder, which cuts the lineage, bounds recomputation
+after a lost executor, and gives the convergence check its input.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from clickpulse.session import checkpoint_root, ensure_checkpoint_dir
 
-_SPREAD = "\u0000spread"
-
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 300, checkpoint_every: int = 10, init: DataFrame | None = None) -> DataFrame:
@@ -28,9 +26,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     weight, one row per pair).  Pages without out-edges spread their rank
     evenly over all nodes; teleport is uniform; ranks sum to 1.  Stops when
     the largest change of a rank over ``checkpoint_every`` iterations falls
-    below ``tol``.  ``init`` (``node``, ``rank`` summing to 1) is an optional
-    starting vector; the fixed point does not depend on it, only the number
-    of iterations does.
+    below ``tol``.  ``init`` (``node``, ``rank``) is an optional starting
+    vector; the fixed point does not depend on it.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark, checkpoint_root(spark))
@@ -47,30 +44,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             "node", F.coalesce("rank", F.lit(0.0)).alias("rank")
         ).checkpoint()
     base = (1.0 - damping) / n
-    prev, got_prev = ranks, None
-    for i in range(1, max_iter + 1):
-        flow = ranks.select(F.col("node").alias("src"), "rank").join(norm, "src", "left").select(
-            F.coalesce("dst", F.lit(_SPREAD)).alias("node"),
-            (F.col("rank") * F.coalesce("p", F.lit(1.0))).alias("v"),
-        )
-        got = flow.groupBy("node").agg(F.sum("v").alias("c")).cache()
-        row = got.where(F.col("node") == _SPREAD).first()
-        if got_prev is not None:
-            got_prev.unpersist()
-        got_prev = got
-        dm = row["c"] if row is not None else 0.0
-        ranks = nodes.join(got.where(F.col("node") != _SPREAD), "node", "left").select(
-            "node", (F.lit(base + damping * dm / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-        if i % checkpoint_every == 0 or i == max_iter:
-            ranks = ranks.checkpoint()
-            delta = ranks.join(prev.select("node", F.col("rank").alias("old")), "node").agg(
-                F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")
-            ).first()["d"]
-            prev = ranks
-            if delta is None or delta < tol:
-                break
-    if got_prev is not None:
+    prev = ranks
+    done = 0
+    while done < max_iter:
+        for _ in range(min(checkpoint_every, max_iter - done)):
+            got = ranks.select(F.col("node").alias("src"), "rank").join(norm, "src").groupBy(
+                F.col("dst").alias("node")
+            ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+            ranks = nodes.join(got, "node", "left").select(
+                "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
+            )
+            done += 1
         ranks = ranks.checkpoint()
-        got_prev.unpersist()
-    return ranks
+        delta = ranks.join(prev.select("node", F.col("rank").alias("old")), "node").agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")
+        ).first()["d"]
+        prev = ranks
+        if delta is None or delta < tol:
+            break
+    total = ranks.agg(F.sum("rank").alias("t")).first()["t"]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
