@@ -74,7 +74,13 @@ def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
     """
     sz = sessionized(spark, root).withColumn("path", url_path(F.col("page_url")))
     key = ["user_id", "session_start"]
-    steps = sz.where(F.col("path").isin(list(FUNNEL_STEPS))).select(*key, "path", _pos().alias("pos")).cache()
+    # Funnel clicks and each session's first click (a small share of all
+    # clicks) are kept in memory, so the step matches and the day list do
+    # not each redo the sessionisation.
+    keep = sz.where(F.col("path").isin(list(FUNNEL_STEPS)) | (F.col("event_time") == F.col("session_start")))
+    keep = keep.select(*key, "path", _pos().alias("pos"), (F.col("event_time") == F.col("session_start")).alias("first"))
+    small = keep.persist()
+    steps = small.where(F.col("path").isin(list(FUNNEL_STEPS)))
     reached = None
     for i, path in enumerate(FUNNEL_STEPS, start=1):
         hits = steps.where(F.col("path") == path)
@@ -84,7 +90,7 @@ def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
         counted = reached.groupBy(F.to_date("session_start").alias("day")).agg(F.count(F.lit(1)).alias("sessions"))
         counted = counted.select("day", F.lit(i).alias("step"), F.lit(path).alias("step_path"), "sessions")
         result = counted if i == 1 else result.unionByName(counted)
-    days = sz.select(F.to_date("session_start").alias("day")).distinct()
+    days = small.where("first").select(F.to_date("session_start").alias("day")).distinct()
     grid = days.select(
         "day", F.inline(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(p).alias("step_path"))
                                   for i, p in enumerate(FUNNEL_STEPS, start=1)]))
