@@ -34,7 +34,7 @@ _LATIN = re.compile(
 )
 _BEYOND_LATIN = re.compile("[˂-\U0010ffff]")
 
-KEPT_PIECES = 300_000
+KEPT_PIECES = 150_000
 
 
 def byte_characters() -> dict[int, str]:

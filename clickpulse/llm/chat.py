@@ -85,9 +85,10 @@ def render(roles: list[str | None], texts: list[str | None], enter: int, leave:
 
 
 def format_conversations(
-    turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
+    turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
-    """One row for each conversation and part of ``PART_TURNS`` turn numbers, nearly always one.
+    """One row for each conversation and part of ``part_turns`` turn numbers, nearly always one.
 
     ``text`` is the rendered part; those of one conversation follow each other
     by ``part``.  ``n_merged``, ``n_relabelled`` and ``n_inserted`` count the
@@ -96,10 +97,10 @@ def format_conversations(
     names = {"conv": conv_col, "turn": turn_col, "role": role_col, "text": text_col}
     messages = turns.select(*[F.col(quoted(c)).alias(n) for n, c in names.items()]).distinct()
     alone = F.when(F.col("conv").isNull(), F.xxhash64("turn", "role", "text"))
-    last = F.lit((1 << 62) // PART_TURNS)
+    last = F.lit((1 << 62) // part_turns)
     parts = (
         messages.withColumn("role", F.lower(F.trim("role")))
-        .groupBy("conv", alone.alias("alone"), F.coalesce(F.floor(F.col("turn") / PART_TURNS), last).alias("part"))
+        .groupBy("conv", alone.alias("alone"), F.coalesce(F.floor(F.col("turn") / part_turns), last).alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("turn", F.lit((1 << 63) - 1)).alias("turn"), "role", "text"))).alias("m"))
         .select("conv", "alone", "part", F.col("m.role").alias("roles"), F.col("m.text").alias("texts"))
     )

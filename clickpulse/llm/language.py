@@ -22,6 +22,7 @@ from clickpulse.llm.batches import annotate, quoted
 UNKNOWN = "und"
 BUCKETS = 1 << 17  # of hashed letter triples
 SWITCH_PENALTY = 12.0
+SLICE_BYTES = 2 << 20  # of text at once; each character takes some forty bytes while it is scored
 SAMPLE_ROWS = 2_000  # for each language
 LEAST_SCRIPT_SHARE = 0.001
 _NEVER = -1e4
@@ -80,13 +81,13 @@ def letters_of(texts: list[bytes | None]) -> Letters:
     points = np.frombuffer("\n".join([*decoded, ""]).encode("utf-32-le", "replace"), np.uint32)
     starts = np.cumsum([0, *(len(t) + 1 for t in decoded)])
     scripts = _script_table()[points]
-    letter = scripts > 0
-    shown = np.where(letter, points, 0)
-    before, after = np.concatenate([[0], shown[:-1]]), np.concatenate([shown[1:], [0]])
-    places = np.flatnonzero(letter)
-    mixed = (before[places] * 0x9E3779B1 + shown[places]) * 0x85EBCA77 + after[places]
-    triples = ((mixed * 0xC2B2AE3D) & 0xFFFFFFFF) >> (33 - BUCKETS.bit_length())
-    words = np.flatnonzero(before[places] == 0)
+    shown = np.zeros(len(points) + 2, np.uint32)  # letters, with zero for all else and at both ends
+    np.copyto(shown[1:-1], points, where=scripts > 0)
+    places = np.flatnonzero(scripts)
+    before, letter, after = shown[places], shown[places + 1], shown[places + 2]
+    mixed = (before * np.uint32(0x9E3779B1) + letter) * np.uint32(0x85EBCA77) + after
+    triples = (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(33 - BUCKETS.bit_length())
+    words = np.flatnonzero(before == 0)
     return Letters(triples, scripts[places], words, np.searchsorted(places[words], starts), places, starts)
 
 
@@ -196,7 +197,7 @@ def fit_languages(
         return count
 
     counts = (
-        annotate(chosen, "text", make, "bucket array<bigint>, n array<bigint>", ["lang"])
+        annotate(chosen, "text", make, "bucket array<bigint>, n array<bigint>", ["lang"], SLICE_BYTES)
         .select("lang", F.explode(F.arrays_zip("bucket", "n")).alias("x"))
         .groupBy("lang", "x.bucket")
         .agg(F.sum("x.n").alias("n"))
@@ -218,7 +219,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], te
     """The ``keep`` columns, ``language``, ``score`` (its share of the letters) and ``spans`` of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "language string, score double, spans array<struct<start:bigint,end:bigint,language:string>>"
-    return annotate(docs, text_col, lambda: lambda texts: shared.value.label(texts), fields, keep)
+    return annotate(docs, text_col, lambda: lambda texts: shared.value.label(texts), fields, keep, SLICE_BYTES)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -228,4 +229,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     def make():
         return lambda texts: {"__known": [x != UNKNOWN for x in shared.value.label(texts)["language"]]}
 
-    return annotate(docs, text_col, make, "__known boolean", docs.columns).where("__known").drop("__known")
+    return annotate(docs, text_col, make, "__known boolean", docs.columns, SLICE_BYTES).where("__known").drop("__known")
