@@ -24,12 +24,13 @@ PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 # ISO-8601 forms accepted as event time: a date alone (midnight), or a date,
 # 'T' or a space, HH:mm:ss with an optional fraction and an optional Z or
 # +-HH:MM offset.  Spark's own cast is more lenient ('2026', '12:00:00'), so
-# the text must match this first.
-DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_LOCAL_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-ISO_OFFSET_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-ISO_RE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
-JSON_NUMBER_RE = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
+# the text must match this first.  '\z' is the very end; '$' would allow a
+# line break after it.
+DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_LOCAL_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
+ISO_OFFSET_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+ISO_RE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
+JSON_NUMBER_RE = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
 
 def decode_payload(value: Column) -> Column:

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from clickpulse.session import checkpoint_root, ensure_checkpoint_dir
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_iter: int = 300, checkpoint_every: int = 10, init: DataFrame | None = None) -> DataFrame:
     """Fixed point of weighted PageRank.
 
     ``nodes``: column ``node``; ``edges``: ``src``, ``dst``, ``w`` (edge
     weight, one row per pair).  Pages without out-edges spread their rank
     evenly over all nodes; teleport is uniform; ranks sum to 1.  Stops when
-    the largest change of a rank over ``checkpoint_every`` iterations falls
-    below ``tol``.  ``init`` (``node``, ``rank``) is an optional starting
+    no rank changes by more than a share of ``tol`` over ``checkpoint_every``
+    iterations, so small ranks of large graphs are as precise as others, and
+    raises an error if that takes over ``max_iter`` iterations.  ``init`` (``node``, ``rank``) is an optional starting
     vector; the fixed point does not depend on it.
     """
     spark = nodes.sparkSession
@@ -57,10 +58,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             done += 1
         ranks = ranks.checkpoint()
         delta = ranks.join(prev.select("node", F.col("rank").alias("old")), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
         ).first()["d"]
         prev = ranks
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged in {max_iter} iterations; ranks still change by {delta:g}")
     total = ranks.agg(F.sum("rank").alias("t")).first()["t"]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()

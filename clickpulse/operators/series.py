@@ -9,7 +9,7 @@ clicks, so candidates are generated from the rows that exist.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MINUTE_US = 60 * 1000 * 1000
@@ -60,16 +60,19 @@ def dense_series(keys: DataFrame, key: str, lo: int, hi: int) -> DataFrame:
 
 
 def trailing_stats(counts: DataFrame, history: int, key: str = "page_url", value: str = "click_count") -> DataFrame:
-    """Sum and sum of squares of the previous ``history`` minutes, zeros included.
+    """Minutes with clicks in the ``history`` minutes before, with the sum and sum of squares of those.
 
-    Each existing row contributes to the ``history`` minutes after it; any
-    minute whose trailing window holds a click appears once.  Integer sums
-    keep the mean and population variance exact.
+    Each row also stands for the absent minutes after it, up to the next row
+    and ``history`` minutes at most; all others have nothing before them.  A
+    key has one row for a minute at most, however many clicks it gets.
     """
     base = counts.select(F.col(key), minute_index(F.col("window_start")).alias("m0"), F.col(value).cast("long").alias("c"))
-    spread = base.select(
-        key, F.explode(F.sequence(F.col("m0") + 1, F.col("m0") + history)).alias("m"), "c"
-    )
-    return spread.groupBy(key, "m").agg(
-        F.sum("c").alias("s1"), F.sum(F.col("c") * F.col("c")).alias("s2")
+    last = F.col("m0") + history
+    upto = F.least(F.coalesce(F.lead("m0").over(Window.partitionBy(key).orderBy("m0")) - 1, last), last)
+    filled = base.select(key, "m0", "c", upto.alias("upto")).select(
+        key, F.explode(F.sequence("m0", "upto")).alias("m"), "m0", "c"
     )
+    filled = filled.select(key, "m", F.when(F.col("m") == F.col("m0"), F.col("c")).otherwise(0).alias(value))
+    before = Window.partitionBy(key).orderBy("m").rangeBetween(-history, -1)
+    sums = {"s1": F.sum(value), "s2": F.sum(F.col(value) * F.col(value))}
+    return filled.select("*", *[F.coalesce(x.over(before), F.lit(0)).alias(n) for n, x in sums.items()])

@@ -157,7 +157,7 @@ def page_click_forecast(spark: SparkSession, root: str, test_hours: int = 6, slo
     use_utc(spark)
     out = out or scratch_path(spark, "page_click_forecast")
     latest = latest_counts(window_counts_log(spark, root))
-    lo, hi = series.span(latest)
+    lo, hi = series.span(window_counts_log(spark, root))
     pages = page_catalog(spark, root).select("page_url").distinct()
     grid = series.dense_series(pages, "page_url", lo, hi)
     counts = latest.select("page_url", series.minute_index(F.col("window_start")).alias("m"), "click_count")

@@ -163,16 +163,11 @@ def partition_offset_check(spark: SparkSession, root: str, chunk_offsets: int =
 def throughput_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Ingest per broker minute: messages, payload bytes and valid clicks."""
     use_utc(spark)
-    msgs = click_messages(spark, root)
-    p = P.parse_payload(P.decode_payload(F.col("value")))
-    one = msgs.select(
-        "broker_ts",
-        F.coalesce(F.octet_length("value"), F.lit(0)).alias("nbytes"),
-        F.inline(F.array(F.struct(P.is_valid(p["user_id"], p["page_url"]).alias("ok")))),
-    )
+    msgs = click_messages(spark, root).withColumn("nbytes", F.coalesce(F.octet_length("value"), F.lit(0)))
+    one = parsed_messages(msgs, keep=("broker_ts", "nbytes"))
     g = one.groupBy(F.date_trunc("minute", "broker_ts").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("nbytes").cast("long").alias("bytes"),
-        _cnt(F.col("ok")).alias("valid"),
+        _cnt(F.col("is_valid")).alias("valid"),
     )
     return g.withColumn("per_second", F.col("messages") / F.lit(60.0))

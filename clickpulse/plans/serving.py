@@ -37,10 +37,11 @@ def clicks_per_page(spark: SparkSession, root: str, start=None, end=None) -> Dat
 
 def last_minute_clicks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Clicks per page in the newest window at or before ``as_of`` (newest overall by default)."""
-    latest = _latest(spark, root)
-    candidates = latest if as_of is None else latest.where(F.col("window_start") <= F.lit(as_of).cast("timestamp"))
-    newest = candidates.agg(F.max("window_start").alias("window_start"))
-    return latest.join(F.broadcast(newest), "window_start").select("window_start", "page_url", "click_count")
+    use_utc(spark)
+    log = window_counts_log(spark, root)
+    candidates = log if as_of is None else log.where(F.col("window_start") <= F.lit(as_of).cast("timestamp"))
+    newest = candidates.agg(F.max("window_start")).first()[0]
+    return latest_counts(log.where(F.col("window_start") == F.lit(newest))).select("window_start", "page_url", "click_count")
 
 
 def _minute_changes(spark: SparkSession, root: str, pages: Sequence[str] | None, min_prev: int) -> DataFrame:
@@ -49,7 +50,7 @@ def _minute_changes(spark: SparkSession, root: str, pages: Sequence[str] | None,
     The log's newest minute is left out as still open.
     """
     latest = _latest(spark, root)
-    lo, hi = series.span(latest)
+    lo, hi = series.span(window_counts_log(spark, root))
     if pages is not None:
         latest = latest.where(F.col("page_url").isin(list(pages)))
     if lo is None:
@@ -158,22 +159,18 @@ def traffic_anomaly_scores(spark: SparkSession, root: str, history: int = 60, z_
                            mean_min: float = 5.0) -> DataFrame:
     """Page-minutes whose count is ``z_min`` deviations from the trailing ``history`` minutes."""
     latest = _latest(spark, root)
-    lo, hi = series.span(latest)
+    lo, hi = series.span(window_counts_log(spark, root))
     if lo is None:
         return latest.select("window_start", "page_url", "click_count",
                              *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "z")])
     stats = series.trailing_stats(latest, history).where(
         (F.col("m") >= F.lit(lo + history)) & (F.col("m") <= F.lit(hi))
     )
-    counts = latest.select("page_url", series.minute_index(F.col("window_start")).alias("m"), "click_count")
-    j = stats.join(counts, ["page_url", "m"], "left").withColumn(
-        "click_count", F.coalesce("click_count", F.lit(0)).cast("long")
-    )
     n = float(history)
     var_num = F.lit(history) * F.col("s2") - F.col("s1") * F.col("s1")
     mean = F.col("s1") / F.lit(n)
     std = F.sqrt(var_num.cast("double")) / F.lit(n)
-    scored = j.where((var_num > 0) & (mean >= F.lit(mean_min))).select(
+    scored = stats.where((var_num > 0) & (mean >= F.lit(mean_min))).select(
         series.index_to_ts(F.col("m")).alias("window_start"), "page_url", "click_count",
         mean.alias("mean"), std.alias("std"), ((F.col("click_count") - mean) / std).alias("z"),
     )

@@ -179,13 +179,14 @@ def serving_range_read(spark: SparkSession, root: str, start="2026-03-31 22:00:0
 def upsert_window_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the serving log and merge it into a keyed table; returns the table read back."""
     from clickpulse.sources.streams import folder_table_stream
+    from clickpulse.sources.tables import table_path
     from clickpulse.streaming.jobs import run_to_end
     from clickpulse.streaming.jobs import upsert_window_counts as upsert_job
 
     use_utc(spark)
     out = out or scratch_path(spark, "upsert_window_counts")
     schema = window_counts_log(spark, root).schema
-    stream = folder_table_stream(spark, root, schema, glob="window_counts_log.parquet", max_files_per_trigger=1)
+    stream = folder_table_stream(spark, table_path(root, "window_counts_log"), schema, max_files_per_trigger=1)
     run_to_end(upsert_job(stream, f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table").select(
         "query_name", "window_start", "window_end", "page_url", "click_count", "batch_id"

@@ -64,12 +64,10 @@ def folder_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def folder_table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
+def folder_table_stream(spark: SparkSession, path: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of any Parquet table's files in ``folder`` (optionally one file name pattern)."""
+    """Stream of a Parquet table's files, whether ``path`` is a folder of them or one file."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader.parquet(folder)
+    return reader.parquet(f"{path}*")

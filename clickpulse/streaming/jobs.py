@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +29,23 @@ from clickpulse.schema import WATERMARK_DELAY, WINDOW
 SORT = ("window_start", "page_url")
 
 
+def punctual_clicks(messages: DataFrame, max_ahead: str | None = None, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Valid timed clicks under a watermark.
+
+    A click dated years ahead moves the watermark there, and all ordinary
+    clicks after it are dropped as late.  ``max_ahead``, such as ``1 hour``,
+    leaves out clicks dated further ahead of the broker's clock than that.
+    """
+    clicks = timed_clicks(messages)
+    if max_ahead:
+        clicks = clicks.where(F.col("event_time") <= F.col("broker_ts") + F.expr(f"INTERVAL {max_ahead}"))
+    return clicks.withWatermark("event_time", delay)
+
+
 def watermarked_counts(messages: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW,
-                       keys=("page_url",)) -> DataFrame:
+                       keys=("page_url",), max_ahead: str | None = None) -> DataFrame:
     """Valid timed clicks under a watermark, counted per event-time window and keys."""
-    clicks = timed_clicks(messages).withWatermark("event_time", delay)
+    clicks = punctual_clicks(messages, max_ahead, delay)
     return window_counts(clicks, size=size, keys=keys)
 
 
@@ -137,19 +151,28 @@ def jdbc_writer(url: str, table: str, user: str | None, password: str | None, dr
 
 
 def ensure_serving_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the typed, month-partitioned serving changelog table if missing."""
+    """Create the typed serving changelog table if missing, and make all stored batches visible in it.
+
+    Call it again after the counting job has written, to add its new batches.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (window_start TIMESTAMP, window_end TIMESTAMP, page_url STRING, "
         f"click_count BIGINT, month INT, batch_id BIGINT) USING parquet PARTITIONED BY (month, batch_id) "
         f"LOCATION '{location}'"
     )
+    spark.catalog.recoverPartitions(name)
 
 
 def window_counts_to_parquet(messages: DataFrame, path: str, checkpoint: str, name: str = "click_window_counts",
-                             available_now: bool = True) -> StreamingQuery:
-    """The counting job writing its changelog to a month/batch-partitioned Parquet table."""
-    return start(watermarked_counts(messages), checkpoint, name, "update", changelog_writer(path),
-                 available_now=available_now)
+                             available_now: bool = True, show_rows: int = 0,
+                             max_ahead: str | None = None) -> StreamingQuery:
+    """The counting job writing its changelog to a month/batch-partitioned Parquet table.
+
+    ``show_rows`` prints that many rows of each batch; for ``max_ahead`` see
+    ``punctual_clicks``.
+    """
+    return start(watermarked_counts(messages, max_ahead=max_ahead), checkpoint, name, "update",
+                 changelog_writer(path, show_rows), available_now=available_now)
 
 
 def window_counts_to_jdbc(messages: DataFrame, checkpoint: str, url: str, table: str, user: str | None,
@@ -174,13 +197,19 @@ def quarantine_to_parquet(messages: DataFrame, path: str, checkpoint: str, name:
                  available_now=available_now)
 
 
+STATS_SCHEMA = (
+    "batch_id bigint, messages bigint, valid bigint, quarantined bigint, untimed bigint, late bigint, counted bigint, "
+    "max_event_time timestamp, latest_so_far timestamp, duration_s double, rows_per_second double"
+)
+
+
 def monitor_writer(stats_path: str, late_path: str, delay_minutes: int = 2) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer of per-batch metrics and of the clicks the watermark drops.
 
     Batch ``n`` drops a click when its window ends at or before the latest
-    event time of batches ``0 .. n-2`` minus the delay; that threshold comes
-    from the per-batch statistics this writer stored for earlier batches
-    (one row per batch).  Both outputs are partitioned by batch id and
+    event time of batches ``0 .. n-2`` minus the delay.  Each batch stores
+    one row of statistics with the latest event time so far, so only the rows
+    of the two batches before are read.  Both outputs are partitioned by batch id and
     replaced on replay.
     """
 
@@ -189,12 +218,9 @@ def monitor_writer(stats_path: str, late_path: str, delay_minutes: int = 2) -> C
         spark = batch.sparkSession
         parsed = parsed_messages(batch, keep=("msg_id",)).persist()
         try:
-            try:
-                earlier = spark.read.parquet(stats_path).where(F.col("batch_id") <= batch_id - 2)
-                row = earlier.agg(F.max("max_event_time").alias("m")).first()
-                prior = row["m"] if row is not None else None
-            except Exception:
-                prior = None
+            before = read_output(spark, stats_path, STATS_SCHEMA).where(F.col("batch_id").isin(batch_id - 2, batch_id - 1))
+            latest = {r["batch_id"]: r["latest_so_far"] for r in before.select("batch_id", "latest_so_far").collect()}
+            prior = latest.get(batch_id - 2)
             threshold = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
             end = F.date_trunc("minute", "event_time") + F.expr("INTERVAL 1 MINUTE")
             timed = F.col("is_valid") & F.col("event_time").isNotNull()
@@ -217,11 +243,12 @@ def monitor_writer(stats_path: str, late_path: str, delay_minutes: int = 2) -> C
             valid = stats["valid"] or 0
             untimed = stats["untimed"] or 0
             n_late = stats["late"] or 0
+            times = [t for t in (latest.get(batch_id - 1), stats["max_event_time"]) if t is not None]
             out = spark.createDataFrame(
                 [(batch_id, messages, valid, messages - valid, untimed, n_late, valid - untimed - n_late,
-                  stats["max_event_time"], elapsed, (messages / elapsed) if elapsed > 0 else None)],
-                "batch_id bigint, messages bigint, valid bigint, quarantined bigint, untimed bigint, late bigint, "
-                "counted bigint, max_event_time timestamp, duration_s double, rows_per_second double",
+                  stats["max_event_time"], max(times, default=None), elapsed,
+                  (messages / elapsed) if elapsed > 0 else None)],
+                STATS_SCHEMA,
             ).withColumn("late_threshold", threshold if prior is not None else F.lit(None).cast("timestamp"))
             write_batch_partitions(out, stats_path, partitions=("batch_id",), sort=())
         finally:
@@ -312,30 +339,26 @@ def _latest_rows(df: DataFrame) -> DataFrame:
 
 
 def upsert_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer merging log rows into a keyed, month-partitioned table.
+    """foreachBatch writer merging log rows into a keyed table partitioned by day.
 
-    Only the months a batch touches are read, merged with the batch (the
+    Rows may come in any order.  Only the days a batch touches are read, merged with the batch (the
     higher batch_id wins, so older or repeated rows change nothing), cut
     from their lineage by a checkpoint and written back by dynamic partition
-    overwrite, one rename per month.
+    overwrite, one rename per day.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = _latest_rows(batch).persist()
         try:
-            months = [r["month"] for r in incoming.select("month").distinct().collect()]
-            if not months:
+            day = F.to_date("window_start")
+            days = [r["day"] for r in incoming.select(day.alias("day")).distinct().collect()]
+            if not days:
                 return
-            merged = incoming
-            try:
-                current = spark.read.parquet(target).where(F.col("month").isin(months))
-                merged = _latest_rows(current.select(*incoming.columns).unionByName(incoming))
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
-            merged = merged.checkpoint()
-            write_batch_partitions(merged, target, partitions=("month",), sort=SORT)
+            table = incoming.withColumn("day", day)
+            current = read_output(spark, target, ", ".join(f"{n} {t}" for n, t in table.dtypes)).where(F.col("day").isin(days))
+            merged = _latest_rows(current.select(*incoming.columns).unionByName(incoming)).withColumn("day", day)
+            write_batch_partitions(merged.checkpoint(), target, partitions=("day",), sort=SORT)
         finally:
             incoming.unpersist()
 
@@ -356,61 +379,71 @@ LATE_SCHEMA = ("msg_id bigint, event_time timestamp, page_url string, window_end
 
 
 def read_output(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A job's output table, empty with the given schema when no batch has written rows yet."""
-    import os
+    """A job's output table, empty with the given schema when no batch has written rows yet.
 
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
+    Spark itself looks for the path, in whatever store it is.  Only a path
+    that does not exist counts as empty; any other failure is raised.
+    """
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(path)
 
 
 ALERT_SCHEMA = "window_start timestamp, page_url string, click_count bigint, prev_count bigint, batch_id bigint"
 
 
-def drop_alert_writer(changes_path: str, alerts_path: str, ratio: float = 0.5,
+CLOSED_SCHEMA = "window_start timestamp, window_end timestamp, page_url string, click_count bigint, batch_id bigint"
+
+
+def drop_alert_writer(closed_path: str, alerts_path: str, ratio: float = 0.5,
                       min_prev: int = 10) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer raising drop alerts from the running per-minute totals.
+    """foreachBatch writer raising drop alerts from final per-minute totals.
 
-    The batch's changed totals are stored under its batch id; the latest
-    totals so far are then compared minute over minute (absent minutes count
-    as zero, the newest minute is still open and skipped), and alerts not
-    raised by an earlier batch are stored under this batch id.
+    A batch holds the minutes that the watermark has just closed, all later
+    than those of earlier batches.  They are stored under the batch id and
+    compared minute over minute, absent minutes as zero; of earlier batches
+    only the newest closed minute is needed.  ``min_prev`` is at least 1.
     """
     from clickpulse.operators import series
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = serving_projection(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch_partitions(rows, changes_path, partitions=("batch_id",), sort=SORT)
-        changes = read_output(spark, changes_path, "window_start timestamp, window_end timestamp, page_url string, "
-                                                   "click_count bigint, batch_id bigint")
-        latest = changes.groupBy("window_start", "page_url").agg(F.max_by("click_count", "batch_id").alias("click_count"))
-        lo, hi = series.span(latest)
-        if lo is None:
-            return
-        pairs = series.previous_minute_pairs(latest, hi=hi - 1)
-        alerts = pairs.where(
-            (F.col("prev_count") >= min_prev) & (F.col("click_count") <= F.lit(ratio) * F.col("prev_count"))
-        ).select("window_start", "page_url", "click_count", "prev_count")
-        earlier = read_output(spark, alerts_path, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
-        new = alerts.join(earlier.select("window_start", "page_url"), ["window_start", "page_url"], "left_anti")
-        new = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch_partitions(new, alerts_path, partitions=("batch_id",), sort=SORT)
+        closed = serving_projection(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            _, newest = series.span(closed)
+            if newest is None:
+                return
+            write_batch_partitions(closed, closed_path, partitions=("batch_id",), sort=SORT)
+            stored = read_output(spark, closed_path, CLOSED_SCHEMA)
+            last_batch = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            before = stored.where(F.col("batch_id") == F.lit(last_batch))
+            _, seen = series.span(before)
+            minute = series.minute_index(F.col("window_start"))
+            known = closed.unionByName(before.where(minute == F.lit(seen)).select(*closed.columns))
+            pairs = series.previous_minute_pairs(known, hi=newest)
+            alerts = pairs.where(
+                (F.col("prev_count") >= min_prev) & (F.col("click_count") <= F.lit(ratio) * F.col("prev_count"))
+            ).select("window_start", "page_url", "click_count", "prev_count", F.lit(batch_id).cast("long").alias("batch_id"))
+            write_batch_partitions(alerts, alerts_path, partitions=("batch_id",), sort=SORT)
+        finally:
+            closed.unpersist()
 
     return write
 
 
-def critical_drop_alerts(messages: DataFrame, critical_pages: DataFrame, changes_path: str, alerts_path: str,
+def critical_drop_alerts(messages: DataFrame, critical_pages: DataFrame, closed_path: str, alerts_path: str,
                          checkpoint: str, ratio: float = 0.5, min_prev: int = 10, name: str = "critical_drop_alerts",
-                         available_now: bool = True) -> StreamingQuery:
-    """Sharp-drop alerts on critical pages while the stream runs.
+                         available_now: bool = True, max_ahead: str | None = "1 hour") -> StreamingQuery:
+    """Sharp-drop alerts on critical pages, each raised once when the watermark closes its minute.
 
-    ``critical_pages`` (column ``page_url``) is a small static table joined
-    to the stream before the watermarked count, so only watched pages keep
-    state.
+    ``critical_pages`` (column ``page_url``) is a static table joined to the
+    stream before the watermarked count, so only watched pages keep state.
+    ``max_ahead`` keeps a click with a wrong clock from closing minutes that
+    are still filling, which would look like drops.
     """
-    clicks = timed_clicks(messages).join(F.broadcast(critical_pages.select("page_url").distinct()), "page_url")
-    counts = window_counts(clicks.withWatermark("event_time", WATERMARK_DELAY))
-    return start(counts, checkpoint, name, "update", drop_alert_writer(changes_path, alerts_path, ratio, min_prev),
-                 available_now=available_now)
+    clicks = punctual_clicks(messages, max_ahead).join(critical_pages.select("page_url").distinct(), "page_url")
+    return start(window_counts(clicks), checkpoint, name, "append",
+                 drop_alert_writer(closed_path, alerts_path, ratio, min_prev), available_now=available_now)
