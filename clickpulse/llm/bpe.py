@@ -35,6 +35,7 @@ _LATIN = re.compile(
 _BEYOND_LATIN = re.compile("[˂-\U0010ffff]")
 
 KEPT_PIECES = 150_000
+SLICE_BYTES = 1 << 20  # of text at once; its pieces take far more room than the text
 
 
 def byte_characters() -> dict[int, str]:
@@ -145,7 +146,7 @@ def encode_texts(
 
         return work
 
-    return annotate(docs, text_col, make, fields, keep)
+    return annotate(docs, text_col, make, fields, keep, SLICE_BYTES)
 
 
 def decode_ids(tokens: DataFrame, rank_file: bytes, keep: list[str], ids_col: str = "ids") -> DataFrame:
