@@ -28,7 +28,7 @@ from clickpulse.llm.batches import quoted
 from clickpulse.llm.components import connected_components, spanning_links, stored
 
 BLOCKS = 4
-CHUNK_ROWS = 4096
+CHUNK_ROWS = 8192
 ROTATION_ROWS = 10_000
 _PAIRS_AT_ONCE = 1 << 16
 _LINKS = "a bigint, b bigint, n bigint"
