@@ -113,10 +113,9 @@ def near_duplicates(
     linked = prints.join(roots, prints["fingerprint"] == roots["node"]).select("fingerprint", "first", "root")
     smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     linked = linked.join(smallest, "root").select("fingerprint", "component_id")
-    groups = (
-        prints.join(linked, "fingerprint", "left")
-        .select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
-    )
+    groups = prints.join(linked, "fingerprint", "left")
+    # A stored table on this side lets adaptive execution split the join at fingerprints with many copies.
+    groups = stored(groups.select("fingerprint", F.coalesce("component_id", "first").alias("component_id")), "groups")
     return own.join(groups, "fingerprint").select(quoted(id_col), *map(quoted, keep), "fingerprint", "component_id")
 
 
