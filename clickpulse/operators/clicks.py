@@ -67,3 +67,14 @@ def quarantine(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFr
         .where(~P.is_valid(p["user_id"], p["page_url"]))
         .select(*keep, "raw", P.reject_reasons(p["user_id"], p["page_url"]).alias("reasons"))
     )
+
+
+def unique_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks without resends: of those sharing an event id, the one with the smallest ``msg_id``.
+
+    Clicks without an event id cannot be matched and all stay.  One grouping
+    serves both, and its partial step already drops resends within a task.
+    """
+    key = [F.col("event_id"), F.when(F.col("event_id").isNull(), F.col("msg_id")).alias("_msg")]
+    first = F.min_by(F.struct(*clicks.columns), "msg_id").alias("_first")
+    return clicks.groupBy(*key).agg(first).select("_first.*")

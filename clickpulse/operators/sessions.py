@@ -13,15 +13,33 @@ session start and its neighbours across chunk borders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.schema import SESSION_GAP_SECONDS
 
 US = 1_000_000
 
+# Long enough that an ordinary visit fits into one or two chunks, short enough
+# that the busiest crawler's chunk stays a small share of its clicks.
+GRAIN_SECONDS = 600
 
-def with_sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, grain_seconds: int = 60,
+
+def _chunked(clicks: DataFrame, grain_seconds: int, user: str, ts: str) -> DataFrame:
+    """Clicks with ``_us`` and ``_b`` (time and chunk), partitioned by visitor and chunk.
+
+    The rows cross the shuffle as one struct that the optimiser cannot prune,
+    so the clicks and their chunk summaries read the same shuffle and what
+    comes before it, such as parsing, runs once.
+    """
+    us = F.unix_micros(F.col(ts))
+    chunk = F.coalesce(F.floor(us / F.lit(int(grain_seconds) * US)), F.lit(0)).cast("long")
+    rest = F.struct(*[F.col(c) for c in clicks.columns if c != user], us.alias("_us"))
+    packed = clicks.select(user, chunk.alias("_b"), rest.alias("_row")).repartition(user, "_b")
+    return packed.select(user, "_b", F.inline(F.array("_row")))
+
+
+def with_sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, grain_seconds: int = GRAIN_SECONDS,
                   user: str = "user_id", ts: str = "event_time", tiebreak: str = "msg_id",
                   page: str = "page_url") -> DataFrame:
     """Add ``session_start``, ``prev_time``, ``prev_page``, ``prev2_time``,
@@ -32,9 +50,7 @@ def with_sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, gra
     null or more than ``gap_seconds`` earlier.
     """
     gap = F.lit(int(gap_seconds) * US)
-    c = clicks.withColumn("_us", F.unix_micros(F.col(ts))).withColumn(
-        "_b", F.floor(F.col("_us") / F.lit(int(grain_seconds) * US)).cast("long")
-    )
+    c = _chunked(clicks, grain_seconds, user, ts)
     w = Window.partitionBy(user, "_b").orderBy("_us", tiebreak)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     c = c.select(
@@ -99,6 +115,28 @@ def with_sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, gra
     return out
 
 
+def with_latest(clicks: DataFrame, marks: dict[str, Column], grain_seconds: int = GRAIN_SECONDS,
+                user: str = "user_id", ts: str = "event_time", tiebreak: str = "msg_id") -> DataFrame:
+    """Add for each name the visitor's latest non-null value, up to and with this click.
+
+    ``marks`` maps new column names to values; clicks without one are null.
+    Values are carried across chunks by one summary row per chunk, so a hot
+    visitor's clicks stay spread over many tasks.
+    """
+    c = _chunked(clicks.select("*", *[v.alias(n) for n, v in marks.items()]), grain_seconds, user, ts)
+    order = F.struct("_us", tiebreak)
+    upto = Window.partitionBy(user, "_b").orderBy("_us", tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(user).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = c.groupBy(user, "_b").agg(
+        *[F.max_by(n, F.when(F.col(n).isNotNull(), order)).alias(f"_{n}") for n in marks]
+    )
+    carried = chunks.select(user, "_b", *[F.last(f"_{n}", ignorenulls=True).over(before).alias(f"_{n}") for n in marks])
+    here = c.select(*clicks.columns, "_b", *[F.last(n, ignorenulls=True).over(upto).alias(n) for n in marks])
+    return here.join(carried, [user, "_b"]).select(
+        *clicks.columns, *[F.coalesce(n, f"_{n}").alias(n) for n in marks]
+    )
+
+
 def within(gap_seconds: int, later: str, earlier: str) -> F.Column:
     """True when ``later - earlier`` is at most the gap (both non-null)."""
     diff = F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))

@@ -22,13 +22,13 @@ def window_counts(clicks: DataFrame, size: str = WINDOW, keys: Sequence[str] = (
     return clicks.groupBy(win.alias("window"), *keys).count()
 
 
-def serving_projection(counts: DataFrame, count_col: str = "count") -> DataFrame:
+def serving_projection(counts: DataFrame, name: str = "click_count") -> DataFrame:
     """Flatten ``window`` into the serving columns and name the count."""
     return counts.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "page_url",
-        F.col(count_col).alias("click_count"),
+        F.col("count").alias(name),
     )
 
 

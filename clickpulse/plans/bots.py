@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators.clicks import timed_clicks
-from clickpulse.session import use_utc
+from clickpulse.functions.urls import url_path
+from clickpulse.operators.clicks import timed_clicks, unique_clicks
+from clickpulse.session import checkpoint_root, ensure_checkpoint_dir, use_utc
 from clickpulse.sources.tables import click_messages, reviewed_users
 
+
 def _minute() -> F.Column:
     return F.date_trunc("minute", "event_time")
 
 
-
-
 def _timed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return timed_clicks(click_messages(spark, root))
@@ -106,3 +106,31 @@ def bot_rule_agreement(spark: SparkSession, root: str, per_minute: int = 20) ->
     flagged = rate_flagged_users(_timed(spark, root), per_minute).withColumn("_f", F.lit(True))
     j = verdicts.join(flagged, "user_id", "left").withColumn("flagged", F.coalesce("_f", F.lit(False)))
     return j.groupBy("verdict", "flagged").agg(F.count(F.lit(1)).alias("users"))
+
+
+def human_page_traffic(spark: SparkSession, root: str, per_minute: int = 20) -> DataFrame:
+    """Clicks and visitors per UTC day and page, people told apart from bots.
+
+    Resent clicks count once.  The latest review decides where it says ``bot``
+    or ``human``; any other visitor with ``per_minute`` clicks in some minute
+    is a bot.
+    """
+    ensure_checkpoint_dir(spark, checkpoint_root(spark))
+    clicks = unique_clicks(_timed(spark, root).select("msg_id", "event_id", "user_id", "page_url", "event_time"))
+    path = url_path(F.col("page_url"))
+    page = F.when(path == "", F.lit("/")).otherwise(path)
+    # The rate rule and the page counts both read this smaller table.
+    visits = clicks.groupBy("user_id", _minute().alias("m"), page.alias("page")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    fast = visits.groupBy("user_id", "m").agg(F.sum("c").alias("c")).where(F.col("c") >= per_minute)
+    reviewed = latest_verdicts(reviewed_users(spark, root)).where(F.col("verdict").isin("bot", "human"))
+    bots = fast.select("user_id").distinct().join(reviewed, "user_id", "left_anti").unionByName(
+        reviewed.where(F.col("verdict") == "bot").select("user_id")
+    )
+    daily = visits.groupBy("user_id", F.to_date("m").alias("day"), "page").agg(F.sum("c").alias("c"))
+    told = daily.join(bots.withColumn("_bot", F.lit(True)), "user_id", "left")
+    human = F.col("_bot").isNull()
+    return told.groupBy("day", "page").agg(
+        F.sum(F.when(human, F.col("c")).otherwise(0)).alias("human_clicks"),
+        F.sum(F.when(human, 0).otherwise(F.col("c"))).alias("bot_clicks"),
+        F.count(F.when(human, 1)).alias("human_visitors"),
+    )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.urls import url_path
-from clickpulse.operators.clicks import timed_clicks
+from clickpulse.functions.urls import query_value, url_path
+from clickpulse.operators.clicks import timed_clicks, unique_clicks
 from clickpulse.operators.graph import pagerank
-from clickpulse.operators.sessions import session_table, with_sessions, within
+from clickpulse.operators.sessions import session_table, with_latest, with_sessions, within
 from clickpulse.schema import SESSION_GAP_SECONDS
 from clickpulse.session import use_utc
 from clickpulse.sources.tables import click_messages
@@ -182,3 +182,67 @@ def page_transition_rank(spark: SparkSession, root: str, damping: float = 0.85,
     init = visits.select("node", (F.col("v") / F.lit(float(total))).alias("rank"))
     ranks = pagerank(visits.select("node"), edges, damping=damping, tol=tol, max_iter=max_iter, init=init)
     return ranks.select(F.col("node").alias("page_url"), "rank")
+
+
+def _unique(spark: SparkSession, root: str) -> DataFrame:
+    """Valid timed clicks, resent ones once."""
+    use_utc(spark)
+    return unique_clicks(timed_clicks(click_messages(spark, root)).select(
+        "msg_id", "event_id", "user_id", "page_url", "event_time"
+    )).drop("event_id")
+
+
+def problem_sessions(spark: SparkSession, root: str, reloads: int = 3, payments: int = 2,
+                     gap_seconds: int = GAP) -> DataFrame:
+    """Sessions that load one page ``reloads`` times in a row, or try to pay
+    ``payments`` times after their last confirmed order.
+
+    Each click learns when its run of clicks on one path began and where the
+    visitor's last confirmation was.  Sessions are then summed from runs and
+    from the stretches between confirmations, never read as a whole.
+    """
+    paths = _unique(spark, root).withColumn("page_url", url_path(F.col("page_url")))
+    sz = with_sessions(paths, gap_seconds=gap_seconds)
+    goes_on = within(gap_seconds, "event_time", "prev_time") & F.col("prev_page").eqNullSafe(F.col("page_url"))
+    marked = with_latest(
+        sz.select("msg_id", "user_id", "page_url", "event_time", "session_start", (~goes_on).alias("turns")),
+        {"run": F.when(F.col("turns"), _pos()),
+         "done": F.when(F.col("turns") & (F.col("page_url") == FUNNEL_STEPS[-1]), _pos())},
+    )
+    # A confirmation of an earlier session does not count in this one.
+    done = F.when(F.col("done")["event_time"] >= F.col("session_start"), F.col("done"))
+    key = ["user_id", "session_start"]
+    runs = marked.groupBy(*key, done.alias("done"), "run").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("page_url") == FUNNEL_STEPS[2], 1)).alias("paid")
+    )
+    parts = runs.groupBy(*key, "done").agg(
+        F.sum("n").alias("clicks"), F.max("n").alias("same_page"), F.sum("paid").alias("paid")
+    )
+    last = F.max(F.struct(F.col("done").isNotNull(), "done", "paid"))["paid"]
+    s = parts.groupBy(*key).agg(
+        F.sum("clicks").alias("clicks"), F.max("same_page").alias("same_page"), last.alias("payment_tries")
+    )
+    return s.where((F.col("same_page") >= reloads) | (F.col("payment_tries") >= payments))
+
+
+def campaign_orders(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Clicks, visitors and orders per campaign source.
+
+    An order is credited to the visitor's latest campaign click at or before
+    it, unless that is more than ``days`` old.
+    """
+    source = query_value(F.col("page_url"), "utm_source")
+    clicks = _unique(spark, root).select(
+        "msg_id", "user_id", "event_time", F.when(source != "", source).alias("source"),
+        (url_path(F.col("page_url")) == FUNNEL_STEPS[-1]).alias("ordered"),
+    ).where(F.col("source").isNotNull() | F.col("ordered"))
+    seen = with_latest(clicks, {"last": F.when(F.col("source").isNotNull(), F.struct("event_time", "source"))})
+    credited = F.col("ordered") & within(days * 24 * 3600, "event_time", "last.event_time")
+    none = F.lit(None).cast("string")
+    parts = F.array(
+        F.struct(F.col("source").alias("source"), F.col("user_id").alias("visitor"), F.lit(0).alias("o")),
+        F.struct(F.when(credited, F.col("last.source")).alias("source"), none.alias("visitor"), F.lit(1).alias("o")),
+    )
+    return seen.select(F.inline(parts)).where(F.col("source").isNotNull()).groupBy("source").agg(
+        F.count("visitor").alias("clicks"), F.countDistinct("visitor").alias("visitors"), F.sum("o").alias("orders")
+    )
