@@ -30,6 +30,7 @@ DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
 ISO_LOCAL_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 ISO_OFFSET_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 ISO_RE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
+EPOCH_SECONDS_RE = r"^\d{10}\z"
 JSON_NUMBER_RE = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
 

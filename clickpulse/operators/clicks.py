@@ -69,6 +69,42 @@ def quarantine(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFr
     )
 
 
+def _repaired_field(p, entries, name: str):
+    """The field, or where its exact key is absent, the last key that differs only in case."""
+    similar = F.filter(entries, lambda e: F.lower(e["key"]) == name)
+    return F.when(F.exists(entries, lambda e: e["key"] == name), p[name]).otherwise(
+        F.try_element_at(similar, F.lit(-1))["value"]
+    )
+
+
+def repaired_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
+    """Every message as ``counted``, ``recovered`` or ``lost``, in the column ``outcome``.
+
+    Clicks that cannot be counted are repaired where a producer's fault is
+    known: keys in the wrong case, and event times in epoch seconds.  Counted
+    and recovered clicks have ``page_url`` and ``event_time``, lost messages
+    their ``raw`` text.
+    """
+    p, entries = F.col("p"), F.col("entries")
+    counts = P.is_valid(p["user_id"], p["page_url"]) & P.parse_event_time(p["timestamp"]).isNotNull()
+    counted = F.coalesce(counts, F.lit(False))
+    keys = F.when(~counted & P.is_object(p), F.map_entries(F.from_json("raw", "map<string,string>")))
+    both = _parsed(messages, keep, with_raw=True).select(
+        *keep, "raw", "p", F.inline(F.array(F.struct(counted.alias("counted"), keys.alias("entries"))))
+    )
+    user, page, text = [_repaired_field(p, entries, name) for name in ("user_id", "page_url", "timestamp")]
+    seconds = F.when(text.rlike(P.EPOCH_SECONDS_RE), F.timestamp_seconds(text.try_cast("long")))
+    time = F.coalesce(P.parse_event_time(text), seconds)
+    fixed = F.when(P.is_valid(user, page) & time.isNotNull(), F.struct(page.alias("page_url"), time.alias("event_time")))
+    click = F.when(
+        F.col("counted"), F.struct(p["page_url"].alias("page_url"), P.parse_event_time(p["timestamp"]).alias("event_time"))
+    ).otherwise(fixed)
+    outcome = F.when(F.col("counted"), "counted").when(F.col("click").isNotNull(), "recovered").otherwise("lost")
+    return both.select(*keep, "raw", "counted", click.alias("click")).select(
+        *keep, outcome.alias("outcome"), "click.page_url", "click.event_time", F.when(F.col("click").isNull(), F.col("raw")).alias("raw")
+    )
+
+
 def unique_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks without resends: of those sharing an event id, the one with the smallest ``msg_id``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions import parsing as P
 from clickpulse.functions.encode import wire_event, weighted_assign
 from clickpulse.operators.changelog import latest_per_query
-from clickpulse.operators.clicks import quarantine, timed_clicks, valid_clicks
+from clickpulse.operators.clicks import parsed_messages, repaired_messages, timed_clicks, valid_clicks
 from clickpulse.operators.windows import serving_projection, window_counts, with_month
 from clickpulse.session import scratch_path, use_utc
 from clickpulse.sources import sinks
@@ -31,22 +31,55 @@ def backfill_window_counts(spark: SparkSession, root: str, out: str | None = Non
 
 
 def land_click_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Typed click table of valid events by event date, rejects to a quarantine table.
+    """Typed click table of valid events by event date, with the rest in quarantine.
 
-    Both tables are overwritten, so a rerun replaces rather than appends.
+    One pass writes both: the partitions ``is_valid=true`` are the click
+    table, and ``is_valid=false`` holds rejected messages with their raw
+    payload.  They are overwritten, so a rerun replaces rather than appends.
     Returns the click table read back.
     """
     use_utc(spark)
+    sinks.use_micros_timestamps(spark)
     out = out or scratch_path(spark, "land_click_events")
-    msgs = click_messages(spark, root)
-    clicks = valid_clicks(msgs).select(
-        "msg_id", "event_id", "user_id", "page_url", "ip_address", "user_agent", "event_time", "broker_ts",
-        F.to_date("event_time").alias("event_date"),
+    fields = ["msg_id", "event_id", "user_id", "page_url", "ip_address", "user_agent", "event_time", "broker_ts"]
+    rows = parsed_messages(click_messages(spark, root), keep=("msg_id", "broker_ts", "value")).select(
+        *fields,
+        F.when(~F.col("is_valid"), P.decode_payload(F.col("value"))).alias("raw"),
+        F.when(~F.col("is_valid"), P.reject_reasons(F.col("user_id"), F.col("page_url"))).alias("reasons"),
+        "is_valid", F.to_date("event_time").alias("event_date"),
     )
-    sinks.write_partitioned(clicks, f"{out}/clicks", ["event_date"], ["event_time", "msg_id"])
+    # Rebalancing splits large dates and joins small ones, without reading the input to sample it.
+    parts = ["is_valid", "event_date"]
+    rows.hint("rebalance", *parts).sortWithinPartitions(*parts, "event_time", "msg_id").write.mode(
+        "overwrite").partitionBy(*parts).parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).where("is_valid").select(*fields)
+
+
+def recover_lost_clicks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Windows whose counts were short of clicks lost to known producer faults, corrected.
+
+    One pass sorts messages into counted, recovered and lost; the lost ones
+    stay in ``messages/outcome=lost`` as the new quarantine.  The corrected
+    counts of all windows replace the month-partitioned table ``serving``, so
+    a second run adds nothing.  Returns the windows with recovered clicks.
+    """
+    use_utc(spark)
     sinks.use_micros_timestamps(spark)
-    quarantine(msgs, keep=("msg_id", "broker_ts")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clicks").drop("event_date")
+    out = out or scratch_path(spark, "recover_lost_clicks")
+    sorted_out = repaired_messages(click_messages(spark, root)).select(
+        "msg_id", F.date_trunc("minute", "event_time").alias("window_start"), "page_url", "raw", "outcome"
+    )
+    sorted_out.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/messages")
+    schema = "msg_id bigint, window_start timestamp, page_url string, raw string, outcome string"
+    clicks = spark.read.schema(schema).parquet(f"{out}/messages").where("outcome != 'lost'")
+    counts = clicks.groupBy("window_start", "page_url").agg(
+        F.count(F.when(F.col("outcome") == "counted", 1)).alias("counted"),
+        F.count(F.when(F.col("outcome") == "recovered", 1)).alias("recovered"),
+        F.count(F.lit(1)).alias("click_count"),
+    )
+    sinks.write_partitioned(with_month(counts), f"{out}/serving", ["month"], SERVING_SORT)
+    stored = spark.read.schema(with_month(counts).schema).parquet(f"{out}/serving")
+    return stored.where("recovered > 0").drop("month")
 
 
 def canonical_messages(messages: DataFrame) -> DataFrame:
@@ -59,11 +92,13 @@ def canonical_messages(messages: DataFrame) -> DataFrame:
 
 def publish_click_events(spark: SparkSession, root: str, out: str | None = None,
                          servers: str | None = None, topic: str | None = None) -> DataFrame:
-    """Publish canonical click messages: to Kafka when a broker is given, else to text files."""
+    """Publish canonical click messages: to a Kafka topic when a broker is given, else to text files."""
+    if servers and not topic:
+        raise ValueError("name the topic to publish to")
     use_utc(spark)
     msgs = canonical_messages(click_messages(spark, root))
     if servers:
-        sinks.write_kafka_messages(msgs, servers, topic or "clickstream_events")
+        sinks.write_kafka_messages(msgs, servers, topic)
         return msgs
     out = out or scratch_path(spark, "publish_click_events")
     sinks.write_text_messages(msgs, out)

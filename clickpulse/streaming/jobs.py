@@ -96,9 +96,12 @@ def preview(df: DataFrame, batch_id: int, n: int = 20) -> None:
     df.show(n, truncate=False)
 
 
-def changelog_writer(path: str, show_rows: int = 0) -> Callable[[DataFrame, int], None]:
+def changelog_writer(path: str | None = None, show_rows: int = 0, table: str | None = None,
+                     files: int = 4) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer storing one update-mode batch under month=/batch_id=.
 
+    The rows go to the folder ``path``, or to ``table``, which then knows the
+    new partitions at once.  A month of a batch gets ``files`` files at most.
     The batch is persisted because it has more than one consumer; writing
     the same batch id again replaces its partitions, so a replay after a
     failure leaves the table unchanged.
@@ -108,11 +111,15 @@ def changelog_writer(path: str, show_rows: int = 0) -> Callable[[DataFrame, int]
         rows = serving_projection(batch).withColumn("month", month_key(F.col("window_start"))).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
-        rows = rows.persist()
+        rows = rows.repartition("month", F.pmod(F.xxhash64("page_url"), F.lit(files))).persist()
         try:
             if show_rows:
                 preview(rows, batch_id, show_rows)
-            write_batch_partitions(rows, path)
+            if table:
+                rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+                rows.sortWithinPartitions("month", "batch_id", *SORT).write.insertInto(table, overwrite=True)
+            else:
+                write_batch_partitions(rows, path)
         finally:
             rows.unpersist()
 
@@ -155,9 +162,12 @@ def ensure_serving_table(spark: SparkSession, name: str, location: str) -> None:
 
     Call it again after the counting job has written, to add its new batches.
     """
+    columns = ("window_start TIMESTAMP, window_end TIMESTAMP, page_url STRING, click_count BIGINT, "
+               "month INT, batch_id BIGINT")
+    # Appending no rows makes the folder where it is missing and leaves stored batches alone.
+    spark.createDataFrame([], columns).write.mode("append").partitionBy("month", "batch_id").parquet(location)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (window_start TIMESTAMP, window_end TIMESTAMP, page_url STRING, "
-        f"click_count BIGINT, month INT, batch_id BIGINT) USING parquet PARTITIONED BY (month, batch_id) "
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (month, batch_id) "
         f"LOCATION '{location}'"
     )
     spark.catalog.recoverPartitions(name)
@@ -175,6 +185,27 @@ def window_counts_to_parquet(messages: DataFrame, path: str, checkpoint: str, na
                  changelog_writer(path, show_rows), available_now=available_now)
 
 
+def serve_window_counts(messages: DataFrame, name: str, location: str, checkpoint: str, max_ahead: str = "10 minutes",
+                        show_rows: int = 20, available_now: bool = True) -> StreamingQuery:
+    """The counting job with its totals readable by name while it runs.
+
+    Each batch adds its changed totals to the typed table ``<name>_changes``
+    at ``location``, created if missing.  Readers use the view ``name``: one
+    row per window and page with the total of the newest finished batch.
+    Clicks dated over ``max_ahead`` ahead of the broker's clock are left out.
+    Start it again with the same arguments to go on after a stop.
+    """
+    spark = messages.sparkSession
+    changes = f"{name}_changes"
+    ensure_serving_table(spark, changes, location)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT window_start, first(window_end) AS window_end, page_url, "
+        f"max_by(click_count, batch_id) AS click_count FROM {changes} GROUP BY window_start, page_url"
+    )
+    return start(watermarked_counts(messages, max_ahead=max_ahead), checkpoint, name, "update",
+                 changelog_writer(show_rows=show_rows, table=changes), available_now=available_now)
+
+
 def window_counts_to_jdbc(messages: DataFrame, checkpoint: str, url: str, table: str, user: str | None,
                           password: str | None, driver: str | None = None, name: str = "click_window_counts_jdbc",
                           available_now: bool = False) -> StreamingQuery:
