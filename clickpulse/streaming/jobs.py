@@ -202,8 +202,17 @@ def serve_window_counts(messages: DataFrame, name: str, location: str, checkpoin
         f"CREATE OR REPLACE VIEW {name} AS SELECT window_start, first(window_end) AS window_end, page_url, "
         f"max_by(click_count, batch_id) AS click_count FROM {changes} GROUP BY window_start, page_url"
     )
-    return start(watermarked_counts(messages, max_ahead=max_ahead), checkpoint, name, "update",
-                 changelog_writer(show_rows=show_rows, table=changes), available_now=available_now)
+    # An empty batch after the last message would close minutes early, and what
+    # is late would then depend on when the job was stopped.  The query copies
+    # its settings when it starts.
+    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(empty_batches)
+    spark.conf.set(empty_batches, "false")
+    try:
+        return start(watermarked_counts(messages, max_ahead=max_ahead), checkpoint, name, "update",
+                     changelog_writer(show_rows=show_rows, table=changes), available_now=available_now)
+    finally:
+        spark.conf.set(empty_batches, before)
 
 
 def window_counts_to_jdbc(messages: DataFrame, checkpoint: str, url: str, table: str, user: str | None,

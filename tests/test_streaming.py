@@ -22,7 +22,7 @@ TRACE = [
 ]
 
 
-def _stage(spark, folder):
+def _stage(spark, folder, only=range(len(TRACE))):
     msg_id = 0
     base = time.time() - 100
     for n, batch in enumerate(TRACE):
@@ -32,6 +32,8 @@ def _stage(spark, folder):
             payload = {"event_id": f"e{msg_id}", "user_id": "u", "page_url": page, "ip_address": None,
                        "user_agent": None, "timestamp": f"2025-07-08T{t}"}
             rows.append((msg_id, "t", 0, msg_id, None, json.dumps(payload).encode(), dt.datetime(2025, 7, 8, 13)))
+        if n not in only:
+            continue
         path = f"{folder}/b{n}"
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
         for f in os.listdir(path):
@@ -86,3 +88,17 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     first = sorted(map(tuple, spark.read.parquet(f"{scratch}/counts").collect()))
     writer(batch, 0)
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/counts").collect())) == first
+
+
+def test_totals_are_read_by_name_and_go_on_after_a_stop(spark, scratch):
+    def serve():
+        source = folder_messages(spark, f"{scratch}/topic")
+        jobs.run_to_end(jobs.serve_window_counts(source, "served_clicks", f"{scratch}/table", f"{scratch}/ck", "10 minutes"))
+        return {_key(r) for r in spark.table("served_clicks").collect()}
+
+    _stage(spark, f"{scratch}/topic", only=(0, 1))
+    assert serve() == {("12:00", "a", 3), ("12:00", "b", 1), ("12:01", "a", 1), ("12:05", "b", 1)}
+    _stage(spark, f"{scratch}/topic", only=(2, 3, 4))
+    done = {("12:00", "a", 4), ("12:00", "b", 1), ("12:01", "a", 1), ("12:05", "b", 1), ("12:03", "b", 1), ("12:04", "a", 1)}
+    assert serve() == done
+    assert serve() == done
