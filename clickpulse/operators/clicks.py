@@ -105,6 +105,17 @@ def repaired_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) ->
     )
 
 
+def visits(clicks: DataFrame) -> DataFrame:
+    """Clicks summed per visitor, minute, page, address and agent: ``n``, ``first_seen``, ``last_seen``.
+
+    Visitor profiles need several groupings; all can start from this smaller table.
+    """
+    minute = F.date_trunc("minute", "event_time").alias("minute")
+    return clicks.groupBy("user_id", minute, "page_url", "ip_address", "user_agent").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    )
+
+
 def unique_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks without resends: of those sharing an event id, the one with the smallest ``msg_id``.
 

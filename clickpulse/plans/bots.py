@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.urls import url_path
-from clickpulse.operators.clicks import timed_clicks, unique_clicks
-from clickpulse.session import checkpoint_root, ensure_checkpoint_dir, use_utc
+from clickpulse.operators.clicks import timed_clicks, unique_clicks, visits
+from clickpulse.session import checkpointed, use_utc
 from clickpulse.sources.tables import click_messages, reviewed_users
 
 
@@ -50,23 +50,24 @@ def bot_suspects_by_user(spark: SparkSession, root: str, per_minute: int = 20, p
 
 def user_click_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One behaviour profile per visitor: volume, breadth, rate and page mix."""
-    t = _timed(spark, root)
-    per_min = t.groupBy("user_id", _minute().alias("m")).agg(F.count(F.lit(1)).alias("c"))
+    v = checkpointed(visits(_timed(spark, root)))
+    per_min = v.groupBy("user_id", "minute").agg(F.sum("n").alias("c"))
     rate = per_min.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("active_minutes"), F.max("c").alias("max_per_minute")
     )
+
     def flag(cond):
-        return F.sum(F.when(cond, 1).otherwise(0))
+        return F.sum(F.when(cond, F.col("n")).otherwise(0))
 
-    prof = t.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("clicks"),
+    prof = v.groupBy("user_id").agg(
+        F.sum("n").alias("clicks"),
         F.countDistinct("page_url").alias("pages"),
         F.countDistinct("ip_address").alias("ips"),
         F.countDistinct("user_agent").alias("agents"),
         flag(F.col("page_url").contains("/item/")).alias("_items"),
-        flag(F.col("page_url").contains("/cart")).cast("long").alias("cart_clicks"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
+        flag(F.col("page_url").contains("/cart")).alias("cart_clicks"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     return prof.join(rate, "user_id").select(
         "user_id", "clicks", "pages", "ips", "agents", "active_minutes", "max_per_minute",
@@ -115,18 +116,19 @@ def human_page_traffic(spark: SparkSession, root: str, per_minute: int = 20) ->
     or ``human``; any other visitor with ``per_minute`` clicks in some minute
     is a bot.
     """
-    ensure_checkpoint_dir(spark, checkpoint_root(spark))
     clicks = unique_clicks(_timed(spark, root).select("msg_id", "event_id", "user_id", "page_url", "event_time"))
     path = url_path(F.col("page_url"))
     page = F.when(path == "", F.lit("/")).otherwise(path)
     # The rate rule and the page counts both read this smaller table.
-    visits = clicks.groupBy("user_id", _minute().alias("m"), page.alias("page")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
-    fast = visits.groupBy("user_id", "m").agg(F.sum("c").alias("c")).where(F.col("c") >= per_minute)
+    seen = checkpointed(
+        clicks.groupBy("user_id", _minute().alias("m"), page.alias("page")).agg(F.count(F.lit(1)).alias("c"))
+    )
+    fast = seen.groupBy("user_id", "m").agg(F.sum("c").alias("c")).where(F.col("c") >= per_minute)
     reviewed = latest_verdicts(reviewed_users(spark, root)).where(F.col("verdict").isin("bot", "human"))
     bots = fast.select("user_id").distinct().join(reviewed, "user_id", "left_anti").unionByName(
         reviewed.where(F.col("verdict") == "bot").select("user_id")
     )
-    daily = visits.groupBy("user_id", F.to_date("m").alias("day"), "page").agg(F.sum("c").alias("c"))
+    daily = seen.groupBy("user_id", F.to_date("m").alias("day"), "page").agg(F.sum("c").alias("c"))
     told = daily.join(bots.withColumn("_bot", F.lit(True)), "user_id", "left")
     human = F.col("_bot").isNull()
     return told.groupBy("day", "page").agg(

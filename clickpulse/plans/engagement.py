@@ -10,7 +10,7 @@ from clickpulse.operators.clicks import timed_clicks, unique_clicks
 from clickpulse.operators.graph import pagerank
 from clickpulse.operators.sessions import session_table, with_latest, with_sessions, within
 from clickpulse.schema import SESSION_GAP_SECONDS
-from clickpulse.session import use_utc
+from clickpulse.session import checkpointed, use_utc
 from clickpulse.sources.tables import click_messages
 
 GAP = SESSION_GAP_SECONDS
@@ -75,11 +75,11 @@ def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
     sz = sessionized(spark, root).withColumn("path", url_path(F.col("page_url")))
     key = ["user_id", "session_start"]
     # Funnel clicks and each session's first click (a small share of all
-    # clicks) are kept in memory, so the step matches and the day list do
+    # clicks) are stored, so the step matches and the day list do
     # not each redo the sessionisation.
     keep = sz.where(F.col("path").isin(list(FUNNEL_STEPS)) | (F.col("event_time") == F.col("session_start")))
     keep = keep.select(*key, "path", _pos().alias("pos"), (F.col("event_time") == F.col("session_start")).alias("first"))
-    small = keep.persist()
+    small = checkpointed(keep)
     steps = small.where(F.col("path").isin(list(FUNNEL_STEPS)))
     reached = None
     for i, path in enumerate(FUNNEL_STEPS, start=1):
@@ -171,7 +171,7 @@ def conversion_by_landing_page(spark: SparkSession, root: str) -> DataFrame:
 def page_transition_rank(spark: SparkSession, root: str, damping: float = 0.85, tol: float = 1e-10,
                          max_iter: int = 300) -> DataFrame:
     """Weighted PageRank of pages over the visitors' within-session transitions."""
-    sz = sessionized(spark, root)
+    sz = checkpointed(sessionized(spark, root).select("user_id", "event_time", "prev_time", "prev_page", "page_url"))
     edges = transitions(sz).groupBy(F.col("from_page").alias("src"), F.col("to_page").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w")
     )

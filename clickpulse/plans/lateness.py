@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators.clicks import timed_clicks
+from clickpulse.operators.clicks import parsed_messages, timed_clicks
 from clickpulse.operators.lateness import DEFAULT_BATCH, flag_late, window_end, with_batch_id
 from clickpulse.operators.ordering import with_prior_max
 from clickpulse.session import use_utc
@@ -85,9 +85,15 @@ def watermark_loss_by_delay(spark: SparkSession, root: str, delays=CANDIDATE_DEL
 
 
 def streamed_clicks(messages: DataFrame, batch_size: int = DEFAULT_BATCH, delay_minutes: int = 2) -> DataFrame:
-    """Timed valid clicks with the micro-batch they arrive in and their late flag."""
-    numbered = with_batch_id(messages.select("msg_id", "value", "broker_ts"), batch_size)
-    return flag_late(timed_clicks(numbered, keep=("msg_id", "broker_ts", "batch_id")), delay_minutes)
+    """Timed valid clicks with the micro-batch they arrive in and their late flag.
+
+    All messages are numbered, but of each only what the late rule needs.
+    """
+    valid = F.col("is_valid")
+    narrow = parsed_messages(messages).select(
+        "msg_id", F.when(valid, F.col("event_time")).alias("event_time"), F.when(valid, F.col("page_url")).alias("page_url")
+    )
+    return flag_late(with_batch_id(narrow, batch_size).where(F.col("event_time").isNotNull()), delay_minutes)
 
 
 def stream_batch_reconcile(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:

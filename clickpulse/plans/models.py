@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import series
 from clickpulse.operators.changelog import latest_counts
-from clickpulse.operators.clicks import valid_clicks
+from clickpulse.operators.clicks import valid_clicks, visits
 from clickpulse.plans.bots import latest_verdicts
-from clickpulse.session import scratch_path, use_utc
+from clickpulse.session import checkpointed, scratch_path, use_utc
 from clickpulse.sources.tables import click_messages, page_catalog, reviewed_users, window_counts_log
 
 # User-agent words that automated clients put in their product tokens.
@@ -36,25 +36,23 @@ FEATURES = [
 
 def visitor_features(messages: DataFrame) -> DataFrame:
     """Behaviour features per visitor from its valid clicks (one row per user_id)."""
-    v = valid_clicks(messages).select("user_id", "page_url", "ip_address", "user_agent", "event_time")
-    per_min = v.where(F.col("event_time").isNotNull()).groupBy(
-        "user_id", F.date_trunc("minute", "event_time").alias("m")
-    ).agg(F.count(F.lit(1)).alias("c"))
+    v = checkpointed(visits(valid_clicks(messages)))
+    per_min = v.where(F.col("minute").isNotNull()).groupBy("user_id", "minute").agg(F.sum("n").alias("c"))
     rate = per_min.groupBy("user_id").agg(F.count(F.lit(1)).alias("active_minutes"), F.max("c").alias("max_per_minute"))
 
     def share(cond):
-        return F.avg(F.when(cond, 1.0).otherwise(0.0))
+        return F.sum(F.when(cond, F.col("n")).otherwise(0)) / F.sum("n")
 
     prof = v.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("clicks"),
+        F.sum("n").alias("clicks"),
         F.countDistinct("page_url").alias("pages"),
         F.countDistinct("ip_address").alias("ips"),
         F.countDistinct("user_agent").alias("agents"),
         share(F.col("page_url").contains("/item/")).alias("item_share"),
         share(F.col("page_url").contains("/cart")).alias("cart_share"),
         share(F.coalesce(F.col("user_agent").rlike(AUTOMATED_AGENT_RE), F.lit(False))).alias("automated_agent_share"),
-        share(F.col("event_time").isNull()).alias("untimed_share"),
-        (F.unix_seconds(F.max("event_time")) - F.unix_seconds(F.min("event_time"))).alias("span_s"),
+        share(F.col("minute").isNull()).alias("untimed_share"),
+        (F.unix_seconds(F.max("last_seen")) - F.unix_seconds(F.min("first_seen"))).alias("span_s"),
     )
     j = prof.join(rate, "user_id", "left").fillna(0, ["active_minutes", "max_per_minute"])
     return j.select(
@@ -114,7 +112,7 @@ def bot_classifier(spark: SparkSession, root: str, out: str | None = None, seed:
     """
     use_utc(spark)
     out = out or scratch_path(spark, "bot_classifier")
-    feats = visitor_features(click_messages(spark, root)).cache()
+    feats = checkpointed(visitor_features(click_messages(spark, root)))
     verdicts = latest_verdicts(reviewed_users(spark, root)).where(F.col("verdict").isin("bot", "human"))
     labelled = feats.join(
         verdicts.select("user_id", F.when(F.col("verdict") == "bot", 1.0).otherwise(0.0).alias("label")), "user_id"
@@ -133,7 +131,7 @@ def user_behaviour_clusters(spark: SparkSession, root: str, k: int = 5, seed: in
     """Visitors grouped by k-means over standardised behaviour features."""
     use_utc(spark)
     out = out or scratch_path(spark, "user_behaviour_clusters")
-    feats = visitor_features(click_messages(spark, root)).cache()
+    feats = checkpointed(visitor_features(click_messages(spark, root)))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -175,7 +173,8 @@ def page_click_forecast(spark: SparkSession, root: str, test_hours: int = 6, slo
         "page_url", "m", "y",
         F.greatest(F.coalesce("predicted", F.lit(0.0)), F.lit(0.0)).cast("double").alias("predicted"),
         F.coalesce("base", F.lit(0.0)).alias("base"),
-    ).cache()
+    )
+    pred = checkpointed(pred)
     err = pred.agg(
         F.avg(F.abs(F.col("y") - F.col("predicted"))).alias("model_mae"),
         F.avg(F.abs(F.col("y") - F.col("base"))).alias("baseline_mae"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,17 +158,29 @@ def compact_log(log: DataFrame) -> DataFrame:
     )
 
 
-def compact_window_counts_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def compact_window_counts_log(spark: SparkSession, root: str, out: str | None = None,
+                              table: str | None = None) -> DataFrame:
     """Rewrite the serving log keeping only each key's latest total, month by month.
 
-    Months are replaced by dynamic partition overwrite, one rename per month
-    at commit, so readers see either the old or the new month.
+    Each run writes a new version below ``out`` and then points the months of
+    ``table`` (a new one by default) at it, one catalog change per month.
+    Readers of the table find the old month or the new one, never none.
+    Older versions stay for those still reading them.
     """
     use_utc(spark)
     out = out or scratch_path(spark, "compact_window_counts_log")
+    version = uuid.uuid4().hex
+    table = table or f"window_counts_{version}"
     compacted = compact_log(window_counts_log(spark, root))
-    sinks.write_partitioned(compacted, out, ["month"], SERVING_SORT, dynamic=True)
-    return spark.read.parquet(out).select(
+    sinks.write_partitioned(compacted, f"{out}/{version}", ["month"], SERVING_SORT)
+    stored = spark.read.schema(compacted.schema).parquet(f"{out}/{version}")
+    columns = ", ".join(f"{name} {kind}" for name, kind in compacted.dtypes)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (month) LOCATION '{out}'")
+    for (month,) in stored.select("month").distinct().collect():
+        place = f"LOCATION '{out}/{version}/month={month}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (month={month}) {place}")
+        spark.sql(f"ALTER TABLE {table} PARTITION (month={month}) SET {place}")
+    return spark.table(table).select(
         "query_name", "window_start", "window_end", "page_url", "click_count", "month", "batch_id"
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Event times are UTC by definition; minute, hour and day buckets and the
 # ISO text the jobs write are all computed in the session time zone.
@@ -53,3 +53,9 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
     """Point RDD/DataFrame checkpoints at ``path`` when none is configured."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the checkpoint folder, for results that several later steps read."""
+    ensure_checkpoint_dir(df.sparkSession, checkpoint_root(df.sparkSession))
+    return df.checkpoint()

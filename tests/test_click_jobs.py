@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators.sessions import with_latest
-from clickpulse.plans import bots, engagement, quality, storage, traffic
+from clickpulse.plans import bots, engagement, lateness, quality, storage, traffic
 from clickpulse.sources.streams import MESSAGE_SCHEMA
 
 HOST = "http://shop.example"
@@ -175,3 +175,20 @@ def test_lost_clicks_are_recovered_once(spark, shop, scratch):
     assert spark.read.parquet(f"{scratch}/recovered/serving").agg(F.sum("click_count")).first()[0] == 35
     lost = spark.read.parquet(f"{scratch}/recovered/messages").where("outcome = 'lost'")
     assert lost.count() == 3
+
+
+def test_reconciled_windows_miss_the_late_clicks(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    late = lateness.late_clicks(spark, root, batch_size=2000).count()
+    gaps = lateness.stream_batch_reconcile(spark, root, batch_size=2000)
+    assert late > 0
+    assert gaps.agg(F.sum("missing")).first()[0] == late
+
+
+def test_compaction_switches_the_months_of_a_named_table(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    first = storage.compact_window_counts_log(spark, root, f"{scratch}/out", "compacted_counts").collect()
+    again = storage.compact_window_counts_log(spark, root, f"{scratch}/out", "compacted_counts").collect()
+    assert sorted(again) == sorted(first) and first
+    files = {r.f.rsplit("/", 3)[1] for r in spark.table("compacted_counts").select(F.input_file_name().alias("f")).collect()}
+    assert len(files) == 1
