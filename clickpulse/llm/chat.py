@@ -9,9 +9,13 @@ Conversations are worked on in parts of ``PART_TURNS`` turn numbers.  The cost
 of crossing a part from each state to each other is all that a part has to tell,
 so a conversation of any length is repaired as a whole without being gathered.
 
+Where far more messages share those turn numbers, as when a third of a table has
+none, the part is cut into pieces along the same order.
+
 An exact repeat of a message counts once.  Messages without a conversation id
-are conversations of their own, those without a turn number come last, and an
-unknown or missing role may become any.  Null texts are empty.
+are conversations of their own, those without a turn number come last, and those
+with the same number stand in the order of a hash.  An unknown or missing role may
+become any.  Null texts are empty.
 """
 
 from __future__ import annotations
@@ -20,10 +24,11 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.batches import quoted
+from clickpulse.llm.components import stored
 
 PART_TURNS = 1000
 STATES = ("start", "system", "user", "assistant")
@@ -84,6 +89,13 @@ def render(roles: list[str | None], texts: list[str | None], enter: int, leave:
     return [r for _, r in reversed(chosen)], "".join(out)
 
 
+def _crowded(turns: DataFrame, part: Column, part_turns: int) -> DataFrame:
+    """Parts (conv, part) with over twice as many messages as turn numbers, and how many ``pieces`` each turn needs."""
+    sizes = turns.where("conv is not null").groupBy("conv", part.alias("part")).count()
+    pieces = F.ceil(F.col("count") / part_turns).alias("pieces")
+    return stored(sizes.where(F.col("count") > 2 * part_turns).select("conv", "part", pieces), "crowded-turns")
+
+
 def format_conversations(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
     part_turns: int = PART_TURNS,
@@ -91,38 +103,43 @@ def format_conversations(
     """One row for each conversation and part of ``part_turns`` turn numbers, nearly always one.
 
     ``text`` is the rendered part; those of one conversation follow each other
-    by ``part``.  ``n_merged``, ``n_relabelled`` and ``n_inserted`` count the
+    by ``part`` and ``piece``.  ``n_merged``, ``n_relabelled`` and ``n_inserted`` count the
     repairs in it, and ``cost`` is that of the whole conversation.
     """
     names = {"conv": conv_col, "turn": turn_col, "role": role_col, "text": text_col}
-    messages = turns.select(*[F.col(quoted(c)).alias(n) for n, c in names.items()]).distinct()
+    messages = turns.select(*[F.col(quoted(c)).alias(n) for n, c in names.items()])
     alone = F.when(F.col("conv").isNull(), F.xxhash64("turn", "role", "text"))
-    last = F.lit((1 << 62) // part_turns)
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit((1 << 62) // part_turns))
+    # The pieces of a turn are equal ranges of the hash by which its messages are ordered.
+    within = F.least(F.floor((F.col("order") / 2.0**64 + 0.5) * F.col("pieces")), F.col("pieces") - 1)
+    piece = F.coalesce(F.pmod("turn", F.lit(part_turns)), F.lit(0)) * F.col("pieces") + within
     parts = (
-        messages.withColumn("role", F.lower(F.trim("role")))
-        .groupBy("conv", alone.alias("alone"), F.coalesce(F.floor(F.col("turn") / part_turns), last).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("turn", F.lit((1 << 63) - 1)).alias("turn"), "role", "text"))).alias("m"))
-        .select("conv", "alone", "part", F.col("m.role").alias("roles"), F.col("m.text").alias("texts"))
+        messages.distinct()
+        .select("*", alone.alias("alone"), part.alias("part"), F.xxhash64("role", "text").alias("order"))
+        .join(_crowded(messages, part, part_turns), ["conv", "part"], "left")
+        .groupBy("conv", "alone", "part", F.coalesce(piece, F.lit(0)).cast("bigint").alias("piece"))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "order", F.lower(F.trim("role")).alias("role"), "text"))).alias("m"))
+        .select("conv", "alone", "part", "piece", F.col("m.role").alias("roles"), F.col("m.text").alias("texts"))
     )
 
     @F.pandas_udf("array<bigint>")
     def crossing(roles: pd.Series) -> pd.Series:
         return roles.map(lambda r: np.ravel([cheapest(list(r), s)[0] for s in range(len(STATES))]))
 
-    @F.pandas_udf("array<struct<part:bigint,enter:int,leave:int,cost:bigint>>")
+    @F.pandas_udf("array<struct<part:bigint,piece:bigint,enter:int,leave:int,cost:bigint>>")
     def ways(costs: pd.Series) -> pd.Series:
         return costs.map(_ways)
 
     conv = ["conv", "alone"]
     chosen = (
-        parts.select(*conv, "part", crossing("roles").alias("costs"))
+        parts.select(*conv, "part", "piece", crossing("roles").alias("costs"))
         .groupBy(*conv)
-        .agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("costs"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "piece", "costs"))).alias("costs"))
         .select(F.col("conv").alias("conv_"), F.col("alone").alias("alone_"), F.explode(ways("costs")).alias("way"))
-        .select("conv_", "alone_", F.col("way.part").alias("part_"), "way.enter", "way.leave", "way.cost")
+        .select("conv_", "alone_", F.col("way.part").alias("part_"), F.col("way.piece").alias("piece_"), "way.enter", "way.leave", "way.cost")
     )
-    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in conv] + [F.col("part") == F.col("part_")]
-    joined = parts.join(chosen, same).select("conv", "part", "roles", "texts", "enter", "leave", "cost")
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in conv] + [F.col(c) == F.col(f"{c}_") for c in ("part", "piece")]
+    joined = parts.join(chosen, same).select("conv", "part", "piece", "roles", "texts", "enter", "leave", "cost")
 
     def write(batches):
         for batch in batches:
@@ -132,14 +149,14 @@ def format_conversations(
             ]
             counts = [Counter(r.split()[0] for r in repaired) for repaired, _ in done]
             yield pd.DataFrame({
-                "conv": batch["conv"], "part": batch["part"], "n_messages": [len(r) for r, _ in done], "cost": batch["cost"],
+                "conv": batch["conv"], "part": batch["part"], "piece": batch["piece"], "n_messages": [len(r) for r, _ in done], "cost": batch["cost"],
                 "n_merged": [c["merge"] for c in counts], "n_relabelled": [c["relabel"] for c in counts],
                 "n_inserted": [c["insert"] for c in counts], "text": [t for _, t in done],
             })
 
     conv_type = turns.schema[conv_col].dataType.simpleString()
     schema = (
-        f"conv {conv_type}, part bigint, n_messages bigint, cost bigint, "
+        f"conv {conv_type}, part bigint, piece bigint, n_messages bigint, cost bigint, "
         "n_merged bigint, n_relabelled bigint, n_inserted bigint, text string"
     )
     return joined.mapInPandas(write, schema).withColumnRenamed("conv", conv_col)
@@ -156,6 +173,6 @@ def _ways(parts: list[dict]) -> list[dict]:
         cost = through.min(axis=0)
     state, out = int(cost.argmin()), []
     for part, before in zip(reversed(parts), reversed(came)):
-        out.append({"part": part["part"], "enter": int(before[state]), "leave": state, "cost": int(cost.min())})
+        out.append({"part": part["part"], "piece": part["piece"], "enter": int(before[state]), "leave": state, "cost": int(cost.min())})
         state = int(before[state])
     return out[::-1]

@@ -160,3 +160,19 @@ def test_messages_without_conversation_turn_or_text(spark):
     assert Counter(r["conv_id"] for r in found) == {None: 2, 1: 2}
     assert "".join(r["text"] for r in sorted(found, key=lambda r: r["part"]) if r["conv_id"]) == "<|user|>\n\n<|assistant|>\nlate\n"
     assert chat.format_conversations(table.limit(0)).count() == 0
+
+
+def test_many_messages_of_one_turn_are_repaired_in_pieces(spark):
+    turns = [(1, t, "user" if t % 2 == 0 else "assistant", f"turn {t}") for t in range(4)]
+    turns += [(1, None, "user", f"loose {i}") for i in range(60)] + [(1, 2, "user", f"again {i}") for i in range(30)]
+    turns += [(2, 0, "user", "short")]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    said = {}
+    for part_turns in (4, 1000):
+        found = chat.format_conversations(table, part_turns=part_turns).orderBy("conv_id", "part", "piece").collect()
+        said[part_turns] = "".join(r["text"] for r in found)
+        assert sum(r["n_messages"] for r in found) == len(turns)
+        assert max(r["n_messages"] for r in found) <= (20 if part_turns == 4 else len(turns))
+        assert len({r["cost"] for r in found if r["conv_id"] == 1}) == 1
+    lines = [[x for x in text.split("\n") if x and not x.startswith("<|")] for text in said.values()]
+    assert lines[0] == lines[1]
