@@ -11,7 +11,7 @@ like any other.  Rows repeat in the result as they do in the input.
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from itertools import batched, combinations, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from clickpulse.llm.components import connected_components, spanning_links, stor
 
 SEED = 42
 BLOCKS = 5
+SHINGLES_AT_ONCE = 1 << 16  # each takes 64 bytes while its bits are counted
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -32,10 +33,12 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()  # bytes: only A-Z and ASCII white space
     if not words:
         return 0
-    shingles = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
-    hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    over_half = 2 * bits.sum(axis=0, dtype=np.int64) > len(bits)
+    size = min(shingle_words, len(words))
+    shingles = zip(*(islice(words, i, None) for i in range(size)))
+    ones = np.zeros(64, np.int64)
+    for some in batched(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)), SHINGLES_AT_ONCE):
+        ones += np.unpackbits(np.frombuffer(b"".join(some), np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+    over_half = 2 * ones > len(words) - size + 1
     return int(np.packbits(over_half).view(">i8")[0])
 
 
