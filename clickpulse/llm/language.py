@@ -172,7 +172,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn letter triples and scripts from about ``sample_rows`` rows of each language, chosen by a hash.
 
-    Rows without language or text are left out.  Tasks send counts, at most
+    Copies of a text count once.  Rows without language or text are left out.  Tasks send counts, at most
     one for each triple and language.
     """
     rows = labelled.select(F.col(quoted(lang_col)).alias("lang"), F.col(quoted(text_col)).alias("text")).dropna()
@@ -180,7 +180,7 @@ def fit_languages(
     if not sizes:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros((0, N_SCRIPTS), bool))
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_rows / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).distinct()
 
     def make():
         def count(texts):

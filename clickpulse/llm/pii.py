@@ -77,7 +77,9 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     if not re.search("[0-9]", text):
         return
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        # Leading zeros go first: int() refuses texts of thousands of digits.
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         if 14 <= len(digits := _digits(m[0])) <= 19 and luhn_valid(digits):

@@ -85,7 +85,10 @@ def non_negative_pu(
 
 
 def _sample(rows: DataFrame, text_col: str, most: int) -> np.ndarray:
-    """Features of about ``most`` rows, chosen by a hash of the text so that reruns agree."""
+    """Features of at most about ``most`` rows, chosen by a hash of the text so that reruns agree.
+
+    Copies of a text fall into the sample together, so they count once there.
+    """
     n = rows.count()
     share = min(1.0, most / n) if n else 0.0
     chosen = rows.where(F.pmod(F.xxhash64(F.col(text_col), F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1.0))
@@ -93,7 +96,7 @@ def _sample(rows: DataFrame, text_col: str, most: int) -> np.ndarray:
     def make():
         return lambda texts: {"x": [x.astype("<f4").tobytes() for x in features(texts)]}
 
-    packed = [bytes(r["x"]) for r in annotate(chosen, text_col, make, "x binary", []).collect()]
+    packed = [bytes(r["x"]) for r in annotate(chosen, text_col, make, "x binary", []).distinct().collect()]
     return np.frombuffer(b"".join(packed), "<f4").reshape(-1, N_FEATURES).astype(float)
 
 

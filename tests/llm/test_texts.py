@@ -88,6 +88,11 @@ def test_personal_data_equals_the_plain_patterns():
         assert [s[:3] for s in pii.find_spans(text) if s[0] in pii.KINDS[:4]] == plain_spans(text)
 
 
+def test_addresses_with_thousands_of_leading_zeros():
+    text = "0" * 5000 + "1.2.3.4 and " + "9" * 5000 + ".2.3.4"
+    assert [s[:3] for s in pii.find_spans(text)] == [("ip", 0, 5007)]
+
+
 def test_checksums_and_context_decide_added_kinds():
     found = {(k, PRIVATE[a:b]) for k, a, b, _ in pii.find_spans(PRIVATE)}
     assert ("iban", "GB82 WEST 1234 5698 7654 32") in found and ("ssn", "123-45-6789") in found
@@ -176,6 +181,11 @@ def test_quality_of_held_out_texts(spark, data_dir):
     assert np.mean([(scores[i] >= 0.5) == known[i] for i in held]) > 0.95
 
 
+def test_copies_of_a_text_count_once_in_the_sample(spark):
+    docs = spark.createDataFrame(rows(["the same text"] * 500 + [f"text number {'x' * i}" for i in range(5)]), DOCS)
+    assert len(quality._sample(docs, "text", 1000)) <= 6
+
+
 def test_quality_without_anything_to_learn_from_is_the_prior(spark):
     docs = spark.createDataFrame(rows([None, "", "text"]), DOCS)
     model = quality.fit_quality(docs.limit(0), docs, 0.7)
