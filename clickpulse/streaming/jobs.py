@@ -243,14 +243,19 @@ STATS_SCHEMA = (
 )
 
 
-def monitor_writer(stats_path: str, late_path: str, delay_minutes: int = 2) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer of per-batch metrics and of the clicks the watermark drops.
+def monitor_writer(counts_path: str, stats_path: str, late_path: str,
+                   delay_minutes: int = 2) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer of each batch's counts, of its late clicks and of its metrics.
+
+    The counts are those of the batch alone, so a window's total is their
+    sum.  They come from the same rows as the late clicks: the two always
+    add up to all timed valid clicks, also after a restart.
 
     Batch ``n`` drops a click when its window ends at or before the latest
     event time of batches ``0 .. n-2`` minus the delay.  Each batch stores
     one row of statistics with the latest event time so far, so only the rows
-    of the two batches before are read.  Both outputs are partitioned by batch id and
-    replaced on replay.
+    of the two batches before are read.  All outputs are partitioned by batch
+    id and replaced on replay.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -266,6 +271,8 @@ def monitor_writer(stats_path: str, late_path: str, delay_minutes: int = 2) -> C
             timed = F.col("is_valid") & F.col("event_time").isNotNull()
             late = timed & (end <= threshold) if prior is not None else F.lit(False)
             flagged = parsed.withColumn("_late", late)
+            counts = serving_projection(window_counts(flagged.where(timed & ~F.col("_late"))))
+            write_batch_partitions(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), counts_path, ("batch_id",))
             late_rows = flagged.where("_late").select(
                 "msg_id", F.lit(batch_id).cast("long").alias("batch_id"), "event_time", "page_url",
                 end.alias("window_end"), threshold.alias("threshold"),
@@ -297,10 +304,14 @@ def monitor_writer(stats_path: str, late_path: str, delay_minutes: int = 2) -> C
     return write
 
 
-def batch_monitor(messages: DataFrame, stats_path: str, late_path: str, checkpoint: str,
-                  name: str = "click_batch_monitor", available_now: bool = True) -> StreamingQuery:
-    """Side query beside the count: per-batch figures and the late clicks it dropped."""
-    return start(messages, checkpoint, name, "append", monitor_writer(stats_path, late_path),
+def monitored_counts(messages: DataFrame, counts_path: str, stats_path: str, late_path: str, checkpoint: str,
+                     name: str = "click_monitored_counts", available_now: bool = True) -> StreamingQuery:
+    """A counting job that also keeps the clicks it leaves out as late, and figures on each batch.
+
+    It counts the same clicks as ``window_counts_to_parquet``, but stores what
+    each batch adds instead of running totals.
+    """
+    return start(messages, checkpoint, name, "append", monitor_writer(counts_path, stats_path, late_path),
                  available_now=available_now)
 
 

@@ -45,13 +45,28 @@ def _key(r):
     return (r.window_start.strftime("%H:%M"), r.page_url, r.click_count)
 
 
+def _totals(spark, path):
+    rows = spark.read.parquet(path).groupBy("window_start", "page_url").agg(F.sum("click_count").alias("n"))
+    return {(r.window_start.strftime("%H:%M"), r.page_url): r.n for r in rows.collect()}
+
+
+def test_late_and_counted_clicks_add_up_after_a_stop(spark, scratch):
+    for part in ((0, 1, 2), (3, 4)):
+        _stage(spark, f"{scratch}/topic", only=part)
+        jobs.run_to_end(jobs.monitored_counts(
+            folder_messages(spark, f"{scratch}/topic"), f"{scratch}/counts", f"{scratch}/stats", f"{scratch}/late", f"{scratch}/ck"
+        ))
+    assert spark.read.parquet(f"{scratch}/late").count() == 2
+    assert sum(_totals(spark, f"{scratch}/counts").values()) == sum(map(len, TRACE)) - 2
+
+
 def test_update_trace_and_late_side_output(spark, scratch):
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     _stage(spark, f"{scratch}/topic")
     q = jobs.window_counts_to_parquet(folder_messages(spark, f"{scratch}/topic"), f"{scratch}/counts", f"{scratch}/ck")
     jobs.run_to_end(q)
-    m = jobs.batch_monitor(folder_messages(spark, f"{scratch}/topic"), f"{scratch}/stats", f"{scratch}/late",
-                           f"{scratch}/ck2")
+    m = jobs.monitored_counts(folder_messages(spark, f"{scratch}/topic"), f"{scratch}/added", f"{scratch}/stats",
+                              f"{scratch}/late", f"{scratch}/ck2")
     jobs.run_to_end(m)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     rows = spark.read.parquet(f"{scratch}/counts").collect()
@@ -68,6 +83,9 @@ def test_update_trace_and_late_side_output(spark, scratch):
     assert late == {(3, "12:00:45"), (3, "12:02:59")}
     stats = {int(r.batch_id): r for r in spark.read.parquet(f"{scratch}/stats").collect()}
     assert [stats[n].counted for n in range(5)] == [4, 2, 1, 1, 1]
+    assert _totals(spark, f"{scratch}/added") == {
+        ("12:00", "a"): 4, ("12:00", "b"): 1, ("12:01", "a"): 1, ("12:05", "b"): 1, ("12:03", "b"): 1, ("12:04", "a"): 1,
+    }
     # The batch formulation of the same rule finds the same late clicks.
     numbered = spark.read.option("recursiveFileLookup", "true").schema(MESSAGE_SCHEMA).parquet(f"{scratch}/topic")
     sizes = [len(b) for b in TRACE]
@@ -102,3 +120,50 @@ def test_totals_are_read_by_name_and_go_on_after_a_stop(spark, scratch):
     done = {("12:00", "a", 4), ("12:00", "b", 1), ("12:01", "a", 1), ("12:05", "b", 1), ("12:03", "b", 1), ("12:04", "a", 1)}
     assert serve() == done
     assert serve() == done
+
+
+# Made-up clicks (event id, visitor, seconds after noon, page, address), one list for each batch.
+VISITS = [
+    [("1", "u", 0, "a", "10.0.0.1"), ("1", "u", 0, "a", "10.0.0.1"), ("2", "v", 5, "a", "10.0.0.1"), (None, "u", 70, "b", "10.0.0.2")],
+    [("2", "v", 5, "a", "10.0.0.1"), (None, "u", 70, "b", "10.0.0.2"), ("3", "w", 30, "a", None)],
+    [("4", "z", 7200, "c", "10.0.0.3")],
+]
+
+
+def _stage_visits(spark, folder):
+    for n, batch in enumerate(VISITS):
+        rows = []
+        for i, (event, user, second, page, ip) in enumerate(batch):
+            when = dt.datetime(2025, 7, 8, 12) + dt.timedelta(seconds=second)
+            payload = {"event_id": event, "user_id": user, "page_url": page, "ip_address": ip, "timestamp": when.isoformat()}
+            rows.append((10 * n + i, "t", 0, 10 * n + i, None, json.dumps(payload).encode(), when))
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/b{n}")
+        for f in os.listdir(f"{folder}/b{n}"):
+            os.utime(f"{folder}/b{n}/{f}", (time.time() - 100 + n,) * 2)
+
+
+def _minutes(rows, *cols):
+    return {(r.window_start.strftime("%H:%M"), *(r[c] for c in cols)) for r in rows}
+
+
+def test_side_streams_on_a_small_topic(spark, scratch):
+    _stage_visits(spark, f"{scratch}/topic")
+
+    def run(job, name, **options):
+        jobs.run_to_end(job(folder_messages(spark, f"{scratch}/topic"), f"{scratch}/{name}", f"{scratch}/{name}-ck", **options))
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    final = run(jobs.append_window_counts, "final").collect()
+    assert _minutes(final, "page_url", "click_count") == {("12:00", "a", 5), ("12:01", "b", 2)}
+
+    alerts = run(jobs.ip_alerts, "alerts", threshold=4).collect()
+    assert _minutes(alerts, "ip_address", "clicks", "batch_id") == {("12:00", "10.0.0.1", 4, 1)}
+
+    users = run(jobs.approx_users_per_minute, "users").groupBy("window_start").agg(F.max("users").alias("users"), F.max("clicks").alias("clicks"))
+    assert _minutes(users.collect(), "users", "clicks") == {("12:00", 3.0, 5), ("12:01", 1.0, 2), ("14:00", 1.0, 1)}
+
+    once = run(jobs.dedup_counts, "once").groupBy("window_start", "page_url").agg(F.max("click_count").alias("n"))
+    assert _minutes(once.collect(), "page_url", "n") == {("12:00", "a", 3), ("12:01", "b", 2), ("14:00", "c", 1)}
+
+    sessions = {(r.user_id, r.clicks, r.entry_page, r.exit_page) for r in run(jobs.user_sessions_stream, "sessions").collect()}
+    assert sessions == {("u", 4, "a", "b"), ("v", 2, "a", "a"), ("w", 1, "a", "a")}
