@@ -170,13 +170,14 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_rows: int = SAMPLE_ROWS
 ) -> LanguageModel:
-    """Learn letter triples and scripts from about ``sample_rows`` rows of each language, chosen by a hash.
+    """Learn letter triples and scripts from about ``sample_rows`` different texts of each language, chosen by a hash.
 
-    Copies of a text count once.  Rows without language or text are left out.  Tasks send counts, at most
+    Copies of a text count once, in the sample and in its share.  Rows without language or text are left out.  Tasks send counts, at most
     one for each triple and language.
     """
     rows = labelled.select(F.col(quoted(lang_col)).alias("lang"), F.col(quoted(text_col)).alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct("text", 0.02).alias("n")
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(different).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros((0, N_SCRIPTS), bool))
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_rows / n))])

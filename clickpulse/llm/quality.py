@@ -33,8 +33,9 @@ for _n, _chars in enumerate(_KINDS):
 
 N_FEATURES = N_KINDS * N_KINDS + 1
 
-SAMPLE_ROWS = 10_000  # of the positives and of the unlabelled texts each
+SAMPLE_ROWS = 10_000  # different ones, of the positives and of the unlabelled texts each
 STEPS = 400
+DRAW = "__draw"
 
 
 def features(texts: list[bytes | None]) -> np.ndarray:
@@ -84,19 +85,25 @@ def non_negative_pu(
     return QualityModel(w[:-1], float(w[-1]), prior)
 
 
+def with_draw(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` and the hash by which samples are chosen; a join after this can count texts without moving them."""
+    return docs.withColumn(DRAW, F.xxhash64(F.col(text_col), F.lit("sample")))
+
+
 def _sample(rows: DataFrame, text_col: str, most: int) -> np.ndarray:
-    """Features of at most about ``most`` rows, chosen by a hash of the text so that reruns agree.
+    """Features of at most about ``most`` different texts, chosen by a hash so that reruns agree.
 
-    Copies of a text fall into the sample together, so they count once there.
+    Copies of a text count once, in the sample and in its share.
     """
-    n = rows.count()
+    rows = rows if DRAW in rows.columns else with_draw(rows, text_col)
+    n = rows.agg(F.approx_count_distinct(DRAW, 0.02)).first()[0]
     share = min(1.0, most / n) if n else 0.0
-    chosen = rows.where(F.pmod(F.xxhash64(F.col(text_col), F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1.0))
+    chosen = rows.where(F.pmod(DRAW, F.lit(1_000_000)) < share * 1_000_000).select(text_col).distinct()
 
     def make():
         return lambda texts: {"x": [x.astype("<f4").tobytes() for x in features(texts)]}
 
-    packed = [bytes(r["x"]) for r in annotate(chosen, text_col, make, "x binary", []).distinct().collect()]
+    packed = [bytes(r["x"]) for r in annotate(chosen, text_col, make, "x binary", []).collect()]
     return np.frombuffer(b"".join(packed), "<f4").reshape(-1, N_FEATURES).astype(float)
 
 
@@ -105,7 +112,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from trusted ``positives`` and ``unlabelled`` texts of which a share of ``prior`` is good.
 
-    At most about ``sample_rows`` rows of each are used.  Without positives or
+    At most about ``sample_rows`` different texts of each are used.  Without positives or
     unlabelled texts every text scores the prior.
     """
     p, u = (_sample(rows, text_col, sample_rows) for rows in (positives, unlabelled))

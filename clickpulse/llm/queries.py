@@ -90,7 +90,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     reviewed = read_table(spark, root, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "quality").dropna()
     prior = reviewed.agg(F.avg("quality")).first()[0]
-    trusted = docs.join(reviewed.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    trusted = quality.with_draw(docs).join(reviewed.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     model = quality.fit_quality(trusted, docs, 0.5 if prior is None else prior)
     held_out = (fold("doc_id", 3) == 1).alias("held_out")
     scored = quality.score_quality(docs, model, ["doc_id"])

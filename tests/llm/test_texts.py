@@ -186,6 +186,16 @@ def test_copies_of_a_text_count_once_in_the_sample(spark):
     assert len(quality._sample(docs, "text", 1000)) <= 6
 
 
+def test_copies_of_a_text_leave_the_others_in_the_sample(spark):
+    # Made-up texts: few different ones beside very many copies of one.
+    texts = ["the same text"] * 20_000 + [f"текст {'ж' * i}" for i in range(15)]
+    docs = spark.createDataFrame(rows(texts), DOCS)
+    assert len(quality._sample(docs, "text", 20)) == 16
+    other = docs.withColumn("lang", docs.source)
+    model = language.fit_languages(docs.where("text like 'the%'").unionByName(other.where("text not like 'the%' or doc_id < 19000")), sample_rows=20)
+    assert model.scripts.any(axis=1).all() and model.label(["ещё текст".encode()])["language"] == ["s"]
+
+
 def test_quality_without_anything_to_learn_from_is_the_prior(spark):
     docs = spark.createDataFrame(rows([None, "", "text"]), DOCS)
     model = quality.fit_quality(docs.limit(0), docs, 0.7)
