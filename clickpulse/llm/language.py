@@ -172,10 +172,11 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn letter triples and scripts from about ``sample_rows`` different texts of each language, chosen by a hash.
 
-    Copies of a text count once, in the sample and in its share.  Rows without language or text are left out.  Tasks send counts, at most
+    Copies of a text count once, in the sample and in its share.  Rows without language (null or ``und``) or text are left out.  Tasks send counts, at most
     one for each triple and language.
     """
     rows = labelled.select(F.col(quoted(lang_col)).alias("lang"), F.col(quoted(text_col)).alias("text")).dropna()
+    rows = rows.where(F.col("lang") != UNKNOWN)
     different = F.approx_count_distinct("text", 0.02).alias("n")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(different).collect()}
     if not sizes:
@@ -224,10 +225,18 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], te
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with all columns, without the texts whose language is unknown."""
+    """``docs`` with all columns, without the texts whose language is unknown.
+
+    A model without languages tells no text from another, so all that have a letter stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def known(texts: list[bytes | None]) -> list[bool]:
+        if not shared.value.languages:
+            return (np.diff(letters_of(texts).texts) > 0).tolist()
+        return [x != UNKNOWN for x in shared.value.label(texts)["language"]]
+
     def make():
-        return lambda texts: {"__known": [x != UNKNOWN for x in shared.value.label(texts)["language"]]}
+        return lambda texts: {"__known": known(texts)}
 
     return annotate(docs, text_col, make, "__known boolean", docs.columns, SLICE_BYTES).where("__known").drop("__known")

@@ -1,5 +1,7 @@
 """The corpus pipeline over stored tables, null and repeated rows included."""
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -19,3 +21,11 @@ def test_stages_leave_the_columns_and_drop_only_what_they_name(spark, data_dir):
     docs = docs.limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, root).count() == 0
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_without_any_known_language_stay(spark, lang):
+    texts = ["some words", "слово", "123 !?", "", None]
+    docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
