@@ -2,7 +2,7 @@
 
 E-mail addresses, IPv4 addresses, payment cards (Luhn) and international phone
 numbers are found wherever they are well formed.  IBANs need a valid mod-97
-checksum.  Social security numbers have no checksum, so they count only where
+checksum and end where their country's do, whatever capitals or digits follow.  Social security numbers have no checksum, so they count only where
 a word nearby says what they are.  Every span carries its score.
 
 Null and empty texts have no spans.  Positions are code points, ends exclusive.
@@ -27,6 +27,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an IBAN by country.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG YE",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL", 29: "BR EG PS QA UA",
+        30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 # What a well-formed span scores alone; context adds CONTEXT_BONUS.
@@ -66,12 +77,28 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(free, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """IBANs from left to right: as long as their country's are, else as long as the characters go on."""
+    m = _IBAN.search(text)
+    while m:
+        start, free = m.start(), m.start() + 1
+        places = [i for i in range(start, m.end()) if text[i] != " "]
+        for size in (_IBAN_SIZES.get(m[0][:2], len(places)), len(places)):
+            end = places[min(size, len(places)) - 1] + 1
+            whole = end == m.end() or text[end] == " "
+            if whole and mod97_valid(text[start:end].replace(" ", "")):
+                free = end
+                yield start, end
+                break
+        m = _IBAN.search(text, free)
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
-    """Well-formed spans whose checks pass, kind by kind; a span that fails is not tried again shorter."""
+    """Well-formed spans whose checks pass, kind by kind; only an IBAN may end before its pattern does."""
     for start, end in _emails(text):
         yield "email", start, end
     if not re.search("[0-9]", text):
@@ -87,9 +114,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text) if "+" in text else ():
         if 10 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(packed := m[0].replace(" ", "")) <= 34 and mod97_valid(packed):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _SSN.finditer(text):
         yield "ssn", *m.span()
 

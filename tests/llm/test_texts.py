@@ -100,6 +100,18 @@ def test_checksums_and_context_decide_added_kinds():
     assert pii.find_spans("part 123-45-6789 of the machine") == []
 
 
+def test_ibans_end_where_their_country_says():
+    # Published example numbers, with made-up words around them.
+    for text, ibans in (
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+        ("DE89370400440532013000 EUR 50", ["DE89370400440532013000"]),
+        ("DE89370400440532013000 GB82 WEST 1234 5698 7654 32 NO93 8601 1117 947", ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]),
+        ("REF AB12 DE89 3704 0044 0532 0130 00", ["DE89 3704 0044 0532 0130 00"]),
+        ("DE89370400440532013000X EUR 50", []),
+    ):
+        assert [text[a:b] for kind, a, b, _ in pii.find_spans(text) if kind == "iban"] == ibans
+
+
 def test_redaction_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame(rows([None, "", "write to me@example.com now"]), DOCS)
     out = pii.redact_documents(docs)
