@@ -12,8 +12,9 @@ so a conversation of any length is repaired as a whole without being gathered.
 Where far more messages share those turn numbers, as when a third of a table has
 none, the part is cut into pieces along the same order.
 
-An exact repeat of a message counts once.  Messages without a conversation id
-are conversations of their own, those without a turn number come last, and those
+An exact repeat of a message counts once where its conversation id and turn number
+are known; without them equal messages are messages of their own.  Messages without
+a conversation id are conversations of their own, those without a turn number come last, and those
 with the same number stand in the order of a hash.  An unknown or missing role may
 become any.  Null texts are empty.
 """
@@ -96,6 +97,15 @@ def _crowded(turns: DataFrame, part: Column, part_turns: int) -> DataFrame:
     return stored(sizes.where(F.col("count") > 2 * part_turns).select("conv", "part", pieces), "crowded-turns")
 
 
+def _told_apart(messages: DataFrame) -> DataFrame:
+    """Messages without resent ones; ``copy`` numbers equal ones that are not resent, and is null for the first."""
+    resent = F.col("conv").isNotNull() & F.col("turn").isNotNull()
+    last = F.when(resent, 0).otherwise(F.col("count") - 1)
+    counted = messages.groupBy("conv", "turn", "role", "text").count()
+    numbered = counted.select("conv", "turn", "role", "text", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("copy"))
+    return numbered.withColumn("copy", F.when(F.col("copy") > 0, F.col("copy")))
+
+
 def format_conversations(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
     part_turns: int = PART_TURNS,
@@ -108,14 +118,14 @@ def format_conversations(
     """
     names = {"conv": conv_col, "turn": turn_col, "role": role_col, "text": text_col}
     messages = turns.select(*[F.col(quoted(c)).alias(n) for n, c in names.items()])
-    alone = F.when(F.col("conv").isNull(), F.xxhash64("turn", "role", "text"))
+    alone = F.when(F.col("conv").isNull(), F.xxhash64("turn", "role", "text", "copy"))
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit((1 << 62) // part_turns))
     # The pieces of a turn are equal ranges of the hash by which its messages are ordered.
     within = F.least(F.floor((F.col("order") / 2.0**64 + 0.5) * F.col("pieces")), F.col("pieces") - 1)
     piece = F.coalesce(F.pmod("turn", F.lit(part_turns)), F.lit(0)) * F.col("pieces") + within
     parts = (
-        messages.distinct()
-        .select("*", alone.alias("alone"), part.alias("part"), F.xxhash64("role", "text").alias("order"))
+        _told_apart(messages)
+        .select("*", alone.alias("alone"), part.alias("part"), F.xxhash64("role", "text", "copy").alias("order"))
         .join(_crowded(messages, part, part_turns), ["conv", "part"], "left")
         .groupBy("conv", "alone", "part", F.coalesce(piece, F.lit(0)).cast("bigint").alias("piece"))
         .agg(F.sort_array(F.collect_list(F.struct("turn", "order", F.lower(F.trim("role")).alias("role"), "text"))).alias("m"))

@@ -176,3 +176,14 @@ def test_many_messages_of_one_turn_are_repaired_in_pieces(spark):
         assert len({r["cost"] for r in found if r["conv_id"] == 1}) == 1
     lines = [[x for x in text.split("\n") if x and not x.startswith("<|")] for text in said.values()]
     assert lines[0] == lines[1]
+
+
+def test_equal_messages_without_ids_all_stay(spark):
+    turns = [(1, 0, "user", "hello")] * 2 + [(1, None, "user", "yes")] * 60 + [(None, None, "user", "yes")] * 3 + [(None, 0, "user", "yes")] * 2
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    for part_turns in (4, 1000):
+        found = chat.format_conversations(table, part_turns=part_turns).collect()
+        assert [r["n_messages"] for r in found if r["conv_id"] is None] == [1] * 5
+        mine = [r for r in found if r["conv_id"] == 1]
+        assert "".join(r["text"] for r in mine).count("yes\n") == 60 and sum(r["n_messages"] for r in mine) == 61
+        assert part_turns == 1000 or max(r["n_messages"] for r in mine) <= 20
