@@ -6,12 +6,15 @@ Tokenizer files are looked up in the folder named by TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, chat, decontaminate, embeddings, language, licenses, pii, quality, simhash, urls
+from clickpulse.llm import (
+    bpe, chat, clusters, decontaminate, embeddings, language, licenses, manifest, pii, quality, search, simhash, urls,
+)
 from clickpulse.sources.tables import read_table
 
 URL_RULES = [
@@ -126,3 +129,44 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         labels("base").alias("base_labels"), labels("licenses").alias("labels"),
         F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"),
     )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in the corpus manifest, and a drill: documents that lost their line breaks fail the check.
+
+    Half the documents, by the checksum of their ids, are checked as if a copy
+    had dropped the line breaks; those that had any must not be verified.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    flat = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    now = manifest.row_digest([flat if name == "text" else F.col(name) for name in fields])
+    rows = manifest.dataset_manifest(
+        read_table(spark, root, "documents"), fields, ["doc_id"], "source", {"doc_id": F.col("doc_id"), "now": now}
+    )
+    rows = rows.withColumn("folded", manifest.folded_root(F.col("now"), F.col("steps")))
+    shown = {"leaf": "leaf", "subroot": "subroot", "root": "root"}
+    return rows.select(
+        "doc_id", *[manifest.hex_text(F.col(c)).alias(name) for name, c in shown.items()],
+        manifest.hex_text(manifest.proof_digest(F.col("steps"))).alias("proof_sha256"),
+        manifest.hex_text(F.col("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For one vector in a hundred, by id, the ten others with the highest inner product."""
+    return search.top_matches(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster and distance, with the cluster's and the whole clustering's inertia."""
+    found, centroids = clusters.cluster_vectors(read_table(spark, root, "embeddings"), k=8, size=64, rounds=10)
+    # One row for each cluster.
+    sums = found.groupBy("cluster").agg(F.sum("distance")).collect()
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    summary = spark.createDataFrame(
+        [(cluster, inertia, sum(r[1] for r in sums), digests[cluster]) for cluster, inertia in sums],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string",
+    )
+    return found.join(F.broadcast(summary), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
