@@ -23,6 +23,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 17  # of hashed letter triples
 SWITCH_PENALTY = 12.0
 SLICE_BYTES = 2 << 20  # of text at once; each character takes some forty bytes while it is scored
+STRETCH_WORDS = 1_024  # of a long text that are labelled one after the other
 SAMPLE_ROWS = 2_000  # for each language
 LEAST_SCRIPT_SHARE = 0.001
 _NEVER = -1e4
@@ -91,34 +92,73 @@ def letters_of(texts: list[bytes | None]) -> Letters:
     return Letters(triples, scripts[places], words, np.searchsorted(places[words], starts), places, starts)
 
 
-def best_path(scores: np.ndarray, texts: np.ndarray, penalty: float) -> np.ndarray:
+def _forward(scores: np.ndarray, begin: np.ndarray, sizes: np.ndarray, best: np.ndarray, came: np.ndarray, penalty: float) -> None:
+    """Score all stretches side by side, the longest first.  ``best`` goes from what is known before to what is after."""
+    stay = np.arange(scores.shape[1], dtype=came.dtype)
+    for t, n in enumerate(_going(sizes)):
+        here, now = begin[:n] + t, best[:n]
+        top = now.argmax(axis=1).astype(came.dtype)
+        switched = now[np.arange(n), top][:, None] - penalty
+        came[here] = np.where(now >= switched, stay, top[:, None])
+        best[:n] = np.maximum(now, switched) + scores[here]
+
+
+def _going(sizes: np.ndarray) -> np.ndarray:
+    """How many of the stretches, longest first, have a word at each step."""
+    steps = int(sizes[0]) if len(sizes) else 0
+    return np.searchsorted(-sizes, -np.arange(steps), "left")
+
+
+def _back(came: np.ndarray, begin: np.ndarray, sizes: np.ndarray, state: np.ndarray, path: np.ndarray | None = None) -> np.ndarray:
+    """The languages before each stretch, given those of its last word; fills ``path`` on the way."""
+    state = state.copy()
+    going = _going(sizes)
+    for t in range(len(going) - 1, -1, -1):
+        here = begin[: going[t]] + t
+        if path is not None:
+            path[here] = state[: going[t], 0]
+        state[: going[t]] = np.take_along_axis(came[here], state[: going[t]], axis=1)
+    return state
+
+
+def best_path(scores: np.ndarray, texts: np.ndarray, penalty: float, stretch: int = STRETCH_WORDS) -> np.ndarray:
     """The language number of each word (rows of ``scores``) on the best path through each text.
 
-    All texts take their n-th word in one step, the longest first in order, so
-    that those still going are always the first ones.
+    Texts are cut into stretches that take their n-th words in one step.  What a
+    stretch must know of those before it is how far each language lies behind
+    the best, if by no more than ``penalty``.  Stretches begin without that knowledge and are
+    scored again where it makes a difference; clear text soon makes none.
     """
+    k = scores.shape[1]
+    kind = np.min_scalar_type(max(0, k - 1))
     sizes = np.diff(texts)
+    text = np.repeat(np.arange(len(sizes)), -(-sizes // stretch))
+    n = len(text)
+    first = np.searchsorted(text, text)
+    begin = texts[text] + (np.arange(n) - first) * stretch
+    sizes = np.minimum(stretch, texts[text + 1] - begin)
+    came = np.zeros(scores.shape, kind)
+    before, after = np.zeros((2, n, k), np.float64)
+    again = np.arange(n)
+    while len(again):
+        order = again[np.argsort(-sizes[again], kind="stable")]
+        best = before[order]
+        _forward(scores, begin[order], sizes[order], best, came, penalty)
+        behind = best - best.max(axis=1, keepdims=True)
+        after[order] = np.where(behind < -penalty, -penalty - 1, behind)
+        follows = again[again + 1 < n] + 1
+        follows = follows[first[follows] < follows]
+        again = follows[np.abs(before[follows] - after[follows - 1]).max(axis=1, initial=0) > 1e-6]
+        before[again] = after[again - 1]
     order = np.argsort(-sizes, kind="stable")
-    begin, sizes = texts[:-1][order], sizes[order]
-    steps = int(sizes[0]) if len(sizes) else 0
-    going = np.searchsorted(-sizes, -np.arange(steps), "left") if steps else np.zeros(0, int)
-    came = np.zeros(scores.shape, np.uint8)
-    best = np.zeros((len(sizes), scores.shape[1]), scores.dtype)
-    stay = np.arange(scores.shape[1], dtype=np.uint8)
-    for t in range(steps):
-        n = going[t]
-        here, now = begin[:n] + t, best[:n]
-        top = now.argmax(axis=1)
-        switched = now[np.arange(n), top][:, None] - penalty
-        came[here] = np.where(now >= switched, stay, top[:, None])
-        best[:n] = np.maximum(now, switched) + scores[here]
-    path = np.zeros(len(scores), np.uint8)
-    state = best.argmax(axis=1)
-    for t in range(steps - 1, -1, -1):
-        n = going[t]
-        here = begin[:n] + t
-        path[here] = state[:n]
-        state[:n] = came[here, state[:n]]
+    entered = np.empty((n, k), kind)
+    entered[order] = _back(came, begin[order], sizes[order], np.tile(np.arange(k, dtype=kind), (n, 1)))
+    last = after.argmax(axis=1).astype(kind)
+    for i in range(n - 2, -1, -1):
+        if text[i] == text[i + 1]:
+            last[i] = entered[i + 1, last[i + 1]]
+    path = np.zeros(len(scores), kind)
+    _back(came, begin[order], sizes[order], last[order][:, None], path)
     return path
 
 
@@ -217,26 +257,42 @@ def fit_languages(
     )
 
 
+def _slice_bytes(model: LanguageModel) -> int:
+    """Less text at once where each word has more languages to score."""
+    return SLICE_BYTES * 8 // max(8, len(model.languages))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns, ``language``, ``score`` (its share of the letters) and ``spans`` of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "language string, score double, spans array<struct<start:bigint,end:bigint,language:string>>"
-    return annotate(docs, text_col, lambda: lambda texts: shared.value.label(texts), fields, keep, SLICE_BYTES)
+    return annotate(docs, text_col, lambda: lambda texts: shared.value.label(texts), fields, keep, _slice_bytes(model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with all columns, without the texts whose language is unknown.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang",
+    languages: tuple[str, ...] | None = None, least_score: float = 0.0,
+) -> DataFrame:
+    """``docs`` with all columns, a missing language filled in, without the texts that are not wanted.
 
-    A model without languages tells no text from another, so all that have a letter stay.
+    Those whose language is unknown go, and so do those not in ``languages``
+    (all by default) or with a lower share of their letters than ``least_score``.
+    The text decides, not what ``lang_col`` says.  A model without languages tells
+    no text from another, so all that have a letter stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def known(texts: list[bytes | None]) -> list[bool]:
+    def found(texts: list[bytes | None]) -> dict[str, list]:
         if not shared.value.languages:
-            return (np.diff(letters_of(texts).texts) > 0).tolist()
-        return [x != UNKNOWN for x in shared.value.label(texts)["language"]]
-
-    def make():
-        return lambda texts: {"__known": known(texts)}
-
-    return annotate(docs, text_col, make, "__known boolean", docs.columns, SLICE_BYTES).where("__known").drop("__known")
+            some = (np.diff(letters_of(texts).texts) > 0).tolist()
+            return {"__found": [None] * len(texts), "__kept": some}
+        labels = shared.value.label(texts)
+        wanted = set(languages or shared.value.languages)
+        kept = [x in wanted and score >= least_score for x, score in zip(labels["language"], labels["score"])]
+        return {"__found": labels["language"], "__kept": kept}
+
+    kept = annotate(docs, text_col, lambda: found, "__found string, __kept boolean", docs.columns, _slice_bytes(model)).where("__kept")
+    if lang_col in docs.columns:
+        lang = F.col(quoted(lang_col))
+        kept = kept.withColumn(lang_col, F.coalesce(F.when(lang != UNKNOWN, lang), "__found", lang))
+    return kept.drop("__found", "__kept")

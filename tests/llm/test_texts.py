@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -181,6 +182,38 @@ def test_long_license_texts_may_differ_a_little_but_not_in_key_phrases():
     assert scan(full.replace("source and binary", "any")) == set()
 
 
+def test_rare_words_must_stand_in_their_places():
+    bsd = licenses.SENTENCES[-1]
+    index = licenses.LicenseIndex(licenses.SENTENCES, {})
+    words = bsd.text.split()
+    inserted = " ".join([*words[:9], "as", "we", "say", *words[9:]])
+    assert [x[:2] for x in index.scan(f"a b c {inserted} {bsd.text}".encode())[1]] == [("bsd", 3), ("bsd", 3 + len(words) + 3)]
+    keys = "redistribution and use source and binary forms "
+    shuffled = keys + " ".join(sorted(set(words) - set(keys.split())))
+    assert index.scan(shuffled.encode())[1] == []
+    assert index.scan(b"version license apache 2 apache version license")[1] == []
+
+
+def test_templates_come_from_a_table(spark):
+    made = [("own", "Free for cats, forever", True, None), ("own", "Free for cats, forever", True, None), ("none", " ", True, []), (None, "x", True, [])]
+    table = spark.createDataFrame(made, "label string, text string, exact boolean, key array<string>")
+    templates = licenses.read_templates(table)
+    docs = spark.createDataFrame([(1, "is free for cats forever"), (2, None)], "doc_id bigint, text string")
+    found = {r["doc_id"]: [x["label"] for x in r["licenses"]] for r in licenses.scan_licenses(docs, ["doc_id"], templates=templates).collect()}
+    assert found == {1: ["own"], 2: []}
+
+
+def test_words_in_order_equal_plain_subsequences():
+    random = np.random.default_rng(2)
+    for _ in range(200):
+        a, b = [tuple(bytes([c]) for c in random.integers(97, 101, random.integers(0, 9))) for _ in range(2)]
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
+        assert licenses.in_order(a, list(b)) == table[-1][-1]
+
+
 def test_quality_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").toPandas()
@@ -240,6 +273,49 @@ def test_best_path_is_the_best_of_all_paths():
         assert worth(found[a:b]) == pytest.approx(max(map(worth, product(range(3), repeat=b - a))))
 
 
+@pytest.mark.parametrize(("languages", "stretch"), [(2, 5), (3, 64), (300, 7)])
+def test_stretches_of_a_long_text_change_nothing(languages, stretch):
+    random = np.random.default_rng(languages)
+    texts = np.cumsum([0, 700, 0, 3, 90])
+    scores = random.normal(size=(texts[-1], languages)) * 2
+    whole = language.best_path(scores, texts, 6.0, stretch=1_000)
+    assert language.best_path(scores, texts, 6.0, stretch).tolist() == whole.tolist()
+
+
+def test_three_hundred_languages(spark):
+    # Made-up languages, each with words of its own letters' triples.
+    random = np.random.default_rng(3)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    words = [["".join(random.choice(letters, 6)) for _ in range(8)] for _ in range(300)]
+    made = [(f"l{k:03}", " ".join(random.choice(words[k], 60))) for k in range(300) for _ in range(3)]
+    model = language.fit_languages(spark.createDataFrame(made, "lang string, text string"))
+    found = model.label([" ".join(w).encode() for w in words])["language"]
+    assert found == [f"l{k:03}" for k in range(300)]
+
+
+def test_a_long_text_is_labelled_in_seconds(spark):
+    made = [("en", "the cat and the dog sat on the mat"), ("de", "der hund und die katze sind nicht hier")]
+    model = language.fit_languages(spark.createDataFrame(made, "lang string, text string"))
+    text = (made[0][1] + " ").encode() * 150_000 + (made[1][1] + " ").encode() * 80_000
+    began = time.monotonic()
+    out = model.label([text])
+    assert time.monotonic() - began < 20
+    assert out["language"] == ["en"] and [s["language"] for s in out["spans"][0]] == ["en", "de"]
+
+
+def test_languages_are_filled_in_and_chosen(spark):
+    english, german = "the cat and the dog sat on the mat", "der hund und die katze sind nicht hier"
+    model = language.fit_languages(spark.createDataFrame([("en", english), ("de", german)], "lang string, text string"))
+    made = [(1, english, None), (2, german, "und"), (3, german, "en"), (4, "12", "en"), (5, f"{english} {german} {english}", None)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+
+    def kept(**options):
+        return {r["doc_id"]: r["lang"] for r in language.keep_identified(docs, model, **options).collect()}
+
+    assert kept() == {1: "en", 2: "de", 3: "en", 5: "en"}
+    assert kept(languages=("en",), least_score=0.9) == {1: "en"}
+
+
 def test_nothing_to_learn_and_empty_tables(spark, ranks):
     docs = spark.createDataFrame([], DOCS)
     model = language.fit_languages(docs)
