@@ -76,3 +76,40 @@ def trailing_stats(counts: DataFrame, history: int, key: str = "page_url", value
     before = Window.partitionBy(key).orderBy("m").rangeBetween(-history, -1)
     sums = {"s1": F.sum(value), "s2": F.sum(F.col(value) * F.col(value))}
     return filled.select("*", *[F.coalesce(x.over(before), F.lit(0)).alias(n) for n, x in sums.items()])
+
+
+def shortfall(counts: DataFrame, keys: DataFrame, lo: int, hi: int, history: int, share: float,
+              chunk: int = 1440, key: str = "page_url", value: str = "click_count") -> DataFrame:
+    """How far each key has fallen behind its own recent past: one row per key and minute ``lo + history`` to ``hi``.
+
+    ``expected`` is the mean of the ``history`` minutes before, absent ones as
+    zero.  ``missing`` grows each minute by what lacks to ``share`` of it, shrinks
+    by what exceeds it, and never falls below zero.  With running sums that is
+    the sum so far less the lowest sum so far.
+
+    The time is cut into chunks, each with the minutes that its means look back
+    on, and one row per chunk carries sum and lowest sum across.  ``history``
+    should be a power of two and ``share`` a short binary fraction: all sums are
+    then exact, and the cuts change nothing.
+    """
+    first, last, step = [F.lit(n).cast("long") for n in (lo + history, hi, chunk)]
+    pieces = keys.select(key).distinct().select(key, F.explode(F.sequence(first, last, step)).alias("chunk"))
+    last = F.least(F.col("chunk") + chunk - 1, last)
+    grid = pieces.select(key, "chunk", F.explode(F.sequence(F.col("chunk") - history, last)).alias("m"))
+    known = counts.select(key, minute_index(F.col("window_start")).alias("m"), F.col(value).cast("long").alias("c"))
+    filled = grid.join(known, [key, "m"], "left").withColumn(value, F.coalesce("c", F.lit(0)).cast("long"))
+    within = Window.partitionBy(key, "chunk").orderBy("m")
+    expected = (F.sum(value).over(within.rowsBetween(-history, -1)) / F.lit(float(history))).alias("expected")
+    rows = filled.select(key, "chunk", "m", value, expected).where(F.col("m") >= F.col("chunk"))
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_sum", F.sum(F.lit(share) * F.col("expected") - F.col(value)).over(upto))
+    rows = rows.withColumn("_low", F.min("_sum").over(upto))
+    ends = rows.groupBy(key, "chunk").agg(F.max_by("_sum", "m").alias("_sum"), F.min("_low").alias("_low"))
+    before = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("_base", F.coalesce(F.sum("_sum").over(before), F.lit(0.0)))
+    ends = ends.select(key, "chunk", "_base", F.least(F.min(F.col("_base") + F.col("_low")).over(before), F.lit(0.0)).alias("_floor"))
+    total = F.col("_base") + F.col("_sum")
+    return rows.join(ends, [key, "chunk"]).select(
+        key, index_to_ts(F.col("m")).alias("window_start"), value, "expected",
+        (total - F.least("_floor", F.col("_base") + F.col("_low"))).alias("missing"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.urls import query_value, url_path
 from clickpulse.operators.clicks import timed_clicks, unique_clicks
 from clickpulse.operators.graph import pagerank
+from clickpulse.operators.overlap import peak_per_hour
 from clickpulse.operators.sessions import session_table, with_latest, with_sessions, within
 from clickpulse.schema import SESSION_GAP_SECONDS
 from clickpulse.session import checkpointed, use_utc
@@ -246,3 +247,11 @@ def campaign_orders(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return seen.select(F.inline(parts)).where(F.col("source").isNotNull()).groupBy("source").agg(
         F.count("visitor").alias("clicks"), F.countDistinct("visitor").alias("visitors"), F.sum("o").alias("orders")
     )
+
+
+def peak_visitors_online(spark: SparkSession, root: str, gap_seconds: int = GAP) -> DataFrame:
+    """The most visitors on the site at one moment of each hour, and the first such moment."""
+    sessions = sessionized(spark, root, gap_seconds).groupBy("user_id", "session_start").agg(
+        F.max("event_time").alias("session_end")
+    )
+    return peak_per_hour(sessions, "session_start", "session_end")

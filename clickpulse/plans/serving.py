@@ -175,3 +175,39 @@ def traffic_anomaly_scores(spark: SparkSession, root: str, history: int = 60, z_
         mean.alias("mean"), std.alias("std"), ((F.col("click_count") - mean) / std).alias("z"),
     )
     return scored.where(F.abs("z") >= F.lit(z_min))
+
+
+def page_slow_declines(spark: SparkSession, root: str, history: int = 64, share: float = 0.75,
+                       least: float = 25.0, times_expected: float = 5.0) -> DataFrame:
+    """Critical pages minute by minute, with the clicks each has lost so far against its last ``history`` minutes.
+
+    A page that sinks slowly never falls sharply from one minute to the next, but
+    its losses add up.  ``alarm`` is raised once they reach ``least`` clicks and
+    ``times_expected`` minutes' worth.  The log's newest minute is left out as still open.
+    """
+    use_utc(spark)
+    log = window_counts_log(spark, root)
+    critical = page_catalog(spark, root).where("is_critical").select("page_url").distinct()
+    lo, hi = series.span(log)
+    lo, hi = (0, 0) if lo is None else (lo, hi)
+    if hi - 1 < lo + history:  # too short a log to say anything
+        critical, hi = critical.limit(0), lo + history + 1
+    latest = latest_counts(log.join(critical, "page_url", "left_semi"))
+    rows = series.shortfall(latest, critical, lo, hi - 1, history, share)
+    alarm = (F.col("missing") >= least) & (F.col("missing") >= times_expected * F.col("expected"))
+    return rows.withColumn("alarm", alarm)
+
+
+def trending_pages(spark: SparkSession, root: str, as_of=None, half_life_minutes: float = 60.0) -> DataFrame:
+    """Current interest in each page: its clicks, each counting half after every ``half_life_minutes``.
+
+    ``as_of`` is the newest minute of the log by default.  Scores of separate
+    parts of the log add up, so tasks hand on one number per page.
+    """
+    use_utc(spark)
+    log = window_counts_log(spark, root)
+    as_of = F.lit(log.agg(F.max("window_start")).first()[0] if as_of is None else as_of).cast("timestamp")
+    latest = latest_counts(log.where(F.col("window_start") <= as_of))
+    age = (F.unix_micros(as_of) - F.unix_micros("window_start")) / F.lit(float(series.MINUTE_US))
+    score = F.sum(F.col("click_count") * F.pow(F.lit(0.5), age / F.lit(float(half_life_minutes))))
+    return latest.groupBy("page_url").agg(score.alias("score"))

@@ -115,3 +115,28 @@ SELECT date_trunc('minute', broker_ts) AS minute_start, count(*) AS messages,
        CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes
 FROM click_messages GROUP BY 1
 """
+
+PAGE_SLOW_DECLINES_SQL = f"""
+WITH span AS (SELECT min(window_start) AS lo, max(window_start) AS hi FROM window_counts_log),
+     minutes AS (SELECT unnest(generate_series(lo, hi - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS window_start FROM span),
+     critical AS (SELECT DISTINCT page_url FROM page_catalog WHERE is_critical),
+     filled AS (SELECT page_url, window_start, coalesce(click_count, 0) AS click_count
+                FROM critical CROSS JOIN minutes LEFT JOIN ({_LATEST}) USING (page_url, window_start)),
+     means AS (SELECT *, sum(click_count) OVER (PARTITION BY page_url ORDER BY window_start
+                                                ROWS BETWEEN 64 PRECEDING AND 1 PRECEDING)::DOUBLE / 64 AS expected FROM filled),
+     sums AS (SELECT *, sum(0.75::DOUBLE * expected - click_count) OVER (PARTITION BY page_url ORDER BY window_start) AS total
+              FROM means, span WHERE window_start >= lo + INTERVAL 64 MINUTE),
+     behind AS (SELECT *, total - least(0, min(total) OVER (PARTITION BY page_url ORDER BY window_start)) AS missing FROM sums)
+SELECT page_url, window_start, click_count, expected, missing, missing >= 25 AND missing >= 5 * expected AS alarm FROM behind
+"""
+
+TRENDING_PAGES_SQL = f"""
+WITH l AS ({_LATEST}), newest AS (SELECT max(window_start) AS as_of FROM window_counts_log)
+SELECT page_url, sum(click_count * 0.5 ^ (date_diff('second', window_start, as_of) / 3600)) AS score
+FROM l, newest GROUP BY page_url
+"""
+
+HOURLY_TOTALS_SQL = f"""
+SELECT date_trunc('hour', window_start) AS hour_start, page_url, CAST(sum(click_count) AS BIGINT) AS clicks
+FROM ({_LATEST}) GROUP BY 1, 2
+"""

@@ -225,18 +225,33 @@ def serving_range_read(spark: SparkSession, root: str, start="2026-03-31 22:00:0
     )
 
 
-def upsert_window_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stream the serving log and merge it into a keyed table; returns the table read back."""
+def _log_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The serving log as a stream of its files."""
     from clickpulse.sources.streams import folder_table_stream
     from clickpulse.sources.tables import table_path
+
+    use_utc(spark)
+    schema = window_counts_log(spark, root).schema
+    return folder_table_stream(spark, table_path(root, "window_counts_log"), schema, max_files_per_trigger=1)
+
+
+def stream_hourly_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Follow the serving log with hourly page totals; returns them after its last batch."""
+    from clickpulse.streaming import hourly
+    from clickpulse.streaming.jobs import run_to_end
+
+    out = out or scratch_path(spark, "stream_hourly_totals")
+    run_to_end(hourly.follow_hourly_totals(_log_stream(spark, root), f"{out}/changes", f"{out}/checkpoint"))
+    return hourly.hourly_totals(spark, f"{out}/changes")
+
+
+def upsert_window_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the serving log and merge it into a keyed table; returns the table read back."""
     from clickpulse.streaming.jobs import run_to_end
     from clickpulse.streaming.jobs import upsert_window_counts as upsert_job
 
-    use_utc(spark)
     out = out or scratch_path(spark, "upsert_window_counts")
-    schema = window_counts_log(spark, root).schema
-    stream = folder_table_stream(spark, table_path(root, "window_counts_log"), schema, max_files_per_trigger=1)
-    run_to_end(upsert_job(stream, f"{out}/table", f"{out}/checkpoint"))
+    run_to_end(upsert_job(_log_stream(spark, root), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table").select(
         "query_name", "window_start", "window_end", "page_url", "click_count", "batch_id"
     )

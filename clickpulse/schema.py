@@ -26,6 +26,9 @@ CHANGELOG_COLUMNS = ("window_start", "window_end", "page_url", "click_count", "m
 # Columns of the raw message table (a stored copy of the click topic).
 MESSAGE_COLUMNS = ("msg_id", "topic", "topic_partition", "msg_offset", "msg_key", "value", "broker_ts")
 
+# Paths of the cart and of an order's confirmation.
+CART_PATH, ORDER_PATH = "/cart", "/checkout/confirmation"
+
 WINDOW = "1 minute"
 WATERMARK_DELAY = "2 minutes"
 SESSION_GAP_SECONDS = 30 * 60

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,8 +68,16 @@ def folder_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def folder_table_stream(spark: SparkSession, path: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of a Parquet table's files, whether ``path`` is a folder of them or one file."""
+    """Stream of a Parquet table's files, whether ``path`` is a folder of them or one file.
+
+    A folder may be partitioned; its layout then gives the partition columns.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader.parquet(f"{path}*")
+    path = path.rstrip("/")
+    stored = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(stored) == 1 and unquote(stored[0]).rsplit("/", 1)[-1] == path.rsplit("/", 1)[-1]:
+        # Streams take folders or patterns; this pattern fits the one file alone.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)

@@ -14,7 +14,8 @@ so the same code runs against a live topic or a replay of a stored one.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,23 @@ def start(df: DataFrame, checkpoint: str, name: str | None = None, output_mode:
     return w.start()
 
 
+@contextmanager
+def without_empty_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside run no batch without new messages.
+
+    An empty batch after the last message would close minutes early, and what
+    is late would then depend on when the job was stopped.  A query copies
+    its settings when it starts.
+    """
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish, re-raising its failure."""
     query.awaitTermination()
@@ -202,17 +220,9 @@ def serve_window_counts(messages: DataFrame, name: str, location: str, checkpoin
         f"CREATE OR REPLACE VIEW {name} AS SELECT window_start, first(window_end) AS window_end, page_url, "
         f"max_by(click_count, batch_id) AS click_count FROM {changes} GROUP BY window_start, page_url"
     )
-    # An empty batch after the last message would close minutes early, and what
-    # is late would then depend on when the job was stopped.  The query copies
-    # its settings when it starts.
-    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(empty_batches)
-    spark.conf.set(empty_batches, "false")
-    try:
+    with without_empty_batches(spark):
         return start(watermarked_counts(messages, max_ahead=max_ahead), checkpoint, name, "update",
                      changelog_writer(show_rows=show_rows, table=changes), available_now=available_now)
-    finally:
-        spark.conf.set(empty_batches, before)
 
 
 def window_counts_to_jdbc(messages: DataFrame, checkpoint: str, url: str, table: str, user: str | None,

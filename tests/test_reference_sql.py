@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from clickpulse.plans import bots, quality, serving, serving_sql
+from clickpulse.plans import bots, quality, serving, serving_sql, storage
 from clickpulse.sources.tables import table_path
 
 CASES = [
@@ -19,6 +19,9 @@ CASES = [
     ("top_pages_per_hour", serving.top_pages_per_hour, serving_sql.TOP_PAGES_PER_HOUR_SQL),
     ("page_click_drops", serving.page_click_drops, serving_sql.PAGE_CLICK_DROPS_SQL),
     ("critical_page_silent_minutes", serving.critical_page_silent_minutes, serving_sql.CRITICAL_PAGE_SILENT_MINUTES_SQL),
+    ("page_slow_declines", serving.page_slow_declines, serving_sql.PAGE_SLOW_DECLINES_SQL),
+    ("trending_pages", serving.trending_pages, serving_sql.TRENDING_PAGES_SQL),
+    ("stream_hourly_totals", storage.stream_hourly_totals, serving_sql.HOURLY_TOTALS_SQL),
     ("latest_user_verdicts", bots.latest_user_verdicts,
      serving_sql.LATEST_USER_VERDICTS_SQL),
     ("partition_offset_check", quality.partition_offset_check, serving_sql.PARTITION_OFFSET_CHECK_SQL),
