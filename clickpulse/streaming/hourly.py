@@ -36,7 +36,8 @@ def _change(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Ite
     known = np.frombuffer(state.get[0], np.int64).reshape(-1, 3) if state.exists else np.zeros((0, 3), np.int64)
     totals = known
     for part in parts:
-        totals = newest_totals(totals, part[["window", "batch_id", "click_count"]].to_numpy(np.int64))
+        rows = np.column_stack([part[c].to_numpy(np.int64) for c in ("window", "batch_id", "click_count")])
+        totals = newest_totals(totals, rows)
     change = int(totals[:, 2].sum() - known[:, 2].sum())
     if change or not state.exists:
         yield pd.DataFrame({"hour_start": [key[1]], "page_url": [key[2]], "change": [change]})

@@ -109,9 +109,9 @@ def write_batch_partitions(df: DataFrame, path: str, partitions=("month", "batch
 
 
 def preview(df: DataFrame, batch_id: int, n: int = 20) -> None:
-    """Print the batch id and up to ``n`` rows of the batch, untruncated."""
+    """Print the batch id and the batch's first ``n`` rows in the order of their columns, untruncated."""
     print(f"batch {batch_id}")
-    df.show(n, truncate=False)
+    df.orderBy(*df.columns).show(n, truncate=False)
 
 
 def changelog_writer(path: str | None = None, show_rows: int = 0, table: str | None = None,
@@ -175,11 +175,14 @@ def jdbc_writer(url: str, table: str, user: str | None, password: str | None, dr
     return write
 
 
-def ensure_serving_table(spark: SparkSession, name: str, location: str) -> None:
+def ensure_serving_table(spark: SparkSession, name: str, location: str, add_stored: bool = True) -> None:
     """Create the typed serving changelog table if missing, and make all stored batches visible in it.
 
-    Call it again after the counting job has written, to add its new batches.
+    Call it again after a job has written to the folder, to add its new batches.
+    Without ``add_stored`` a table that exists is left as it is.
     """
+    if not add_stored and spark.catalog.tableExists(name):
+        return
     columns = ("window_start TIMESTAMP, window_end TIMESTAMP, page_url STRING, click_count BIGINT, "
                "month INT, batch_id BIGINT")
     # Appending no rows makes the folder where it is missing and leaves stored batches alone.
@@ -209,16 +212,18 @@ def serve_window_counts(messages: DataFrame, name: str, location: str, checkpoin
 
     Each batch adds its changed totals to the typed table ``<name>_changes``
     at ``location``, created if missing.  Readers use the view ``name``: one
-    row per window and page with the total of the newest finished batch.
+    row per window and page with the total of the newest finished batch.  A
+    filter on ``month`` reads only that month; ``compaction`` keeps months small.
     Clicks dated over ``max_ahead`` ahead of the broker's clock are left out.
     Start it again with the same arguments to go on after a stop.
     """
     spark = messages.sparkSession
     changes = f"{name}_changes"
-    ensure_serving_table(spark, changes, location)
+    # This job adds its batches to the table itself, and compaction takes some out.
+    ensure_serving_table(spark, changes, location, add_stored=False)
     spark.sql(
         f"CREATE OR REPLACE VIEW {name} AS SELECT window_start, first(window_end) AS window_end, page_url, "
-        f"max_by(click_count, batch_id) AS click_count FROM {changes} GROUP BY window_start, page_url"
+        f"max_by(click_count, batch_id) AS click_count, month FROM {changes} GROUP BY month, window_start, page_url"
     )
     with without_empty_batches(spark):
         return start(watermarked_counts(messages, max_ahead=max_ahead), checkpoint, name, "update",

@@ -5,12 +5,13 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators.lateness import flag_late
 from clickpulse.operators.clicks import timed_clicks
-from clickpulse.sources.streams import MESSAGE_SCHEMA, folder_messages
-from clickpulse.streaming import jobs
+from clickpulse.sources.streams import MESSAGE_SCHEMA, folder_messages, kafka_messages
+from clickpulse.streaming import compaction, jobs
 
 # Five made-up batches of valid clicks on 2025-07-08 for pages a and b.
 TRACE = [
@@ -167,3 +168,63 @@ def test_side_streams_on_a_small_topic(spark, scratch):
 
     sessions = {(r.user_id, r.clicks, r.entry_page, r.exit_page) for r in run(jobs.user_sessions_stream, "sessions").collect()}
     assert sessions == {("u", 4, "a", "b"), ("v", 2, "a", "a"), ("w", 1, "a", "a")}
+
+
+def test_batches_are_folded_while_readers_and_the_job_go_on(spark, scratch):
+    def serve():
+        source = folder_messages(spark, f"{scratch}/topic")
+        jobs.run_to_end(jobs.serve_window_counts(source, "folded_clicks", f"{scratch}/table", f"{scratch}/ck", "10 minutes", show_rows=0))
+
+    def totals():
+        return {_key(r) for r in spark.table("folded_clicks").collect()}
+
+    _stage(spark, f"{scratch}/topic", only=(0, 1, 2, 3))
+    serve()
+    before, reader = totals(), spark.table("folded_clicks")
+    assert compaction.compact_batches(spark, "folded_clicks", f"{scratch}/folded", least_batches=5) == {}
+    assert compaction.compact_batches(spark, "folded_clicks", f"{scratch}/folded", least_batches=2) == {202507: 3}
+    assert compaction.stored_batches(spark, "folded_clicks_changes") == {202507: [2, 3]}
+    assert totals() == before == {_key(r) for r in reader.collect()}
+    _stage(spark, f"{scratch}/topic", only=(4,))
+    serve()
+    assert totals() == before | {("12:04", "a", 1)}
+    assert compaction.compact_batches(spark, "folded_clicks", f"{scratch}/folded", least_batches=2) == {202507: 2}
+    assert compaction.stored_batches(spark, "folded_clicks_changes") == {202507: [3, 4]}
+    assert totals() == before | {("12:04", "a", 1)}
+
+
+def test_preview_prints_the_first_rows_in_order(spark, capsys):
+    rows = spark.createDataFrame([(3, "c" * 30), (1, "b"), (2, "x"), (1, "a")], "n int, page string").repartition(4)
+    jobs.preview(rows, 7, 3)
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[0] == "batch 7"
+    assert [line.strip("|").replace(" ", "") for line in lines if line.startswith("|")] == ["n|page", "1|a", "1|b", "2|x"]
+
+
+def test_kafka_reader_gets_its_options():
+    class Reader:
+        """Takes note of what it is given; no broker is asked."""
+
+        def __init__(self):
+            self.given = {}
+
+        def format(self, name):
+            self.given["format"] = name
+            return self
+
+        def options(self, **options):
+            self.given |= options
+            return self
+
+        def load(self):
+            raise ConnectionError
+
+    class Session:
+        readStream = Reader()
+
+    with pytest.raises(ConnectionError):
+        kafka_messages(Session(), "a:9092,b:9092", "clicks", max_offsets_per_trigger=500, min_partitions=64)
+    assert Session.readStream.given == {
+        "format": "kafka", "kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "clicks", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500", "minPartitions": "64",
+    }
