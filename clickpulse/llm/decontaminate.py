@@ -14,7 +14,6 @@ items count once for each id, and repeated documents are each judged.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from itertools import repeat
 
 import numpy as np
@@ -38,27 +37,25 @@ def running_hash(numbers: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def tiles(seeds: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]]:
-    """Longest non-overlapping matches (item word, document word, length) from equal runs of ``size`` words."""
-    matches: list[list[int]] = []
-    for i, j in sorted(seeds, key=lambda s: (s[1] - s[0], s[1])):
-        if matches and (m := matches[-1])[1] - m[0] == j - i and m[1] + m[2] - size + 1 == j:
-            m[2] += 1
-        else:
-            matches.append([i, j, size])
+def _outside(matches: np.ndarray, start: np.ndarray, taken: int, size: int) -> np.ndarray:
+    """What is left of matches (item word, document word, length) when ``taken`` words from offset ``start`` go."""
+    length = matches[:, 2]
+    before = np.column_stack([matches[:, :2], np.minimum(length, start)])
+    skipped = np.maximum(0, start + taken)
+    after = np.column_stack([matches[:, 0] + skipped, matches[:, 1] + skipped, length - skipped])
+    parts = np.concatenate([before, after])
+    return parts[parts[:, 2] >= size]
+
+
+def tiles(matches: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """The longest matches that do not overlap, chosen one after the other; the first in the document among equals."""
     done: list[tuple[int, int, int]] = []
-    while matches:
-        i, j, n = max(matches, key=lambda m: (m[2], -m[1], -m[0]))
+    while len(matches):
+        longest = matches[matches[:, 2] == matches[:, 2].max()]
+        i, j, n = longest[np.lexsort((longest[:, 0], longest[:, 1]))[0]].tolist()
         done.append((i, j, n))
-        free = []
-        for a, b, length in matches:
-            parts = [(0, length)]
-            for start, taken in ((i - a, n), (j - b, n)):
-                parts = [
-                    p for lo, hi in parts for p in ((lo, min(hi, start)), (max(lo, start + taken), hi)) if p[1] - p[0] >= size
-                ]
-            free += [[a + lo, b + lo, hi - lo] for lo, hi in dict.fromkeys(parts)]
-        matches = free
+        matches = _outside(matches, i - matches[:, 0], n, size)
+        matches = _outside(matches, j - matches[:, 1], n, size)
     return done
 
 
@@ -71,12 +68,45 @@ class Benchmark:
         self.ids, self.lengths = [i for i, _ in texts], [len(w) for _, w in texts]
         self.numbers = {w: n for n, w in enumerate(sorted({w for _, ws in texts for w in ws}), 1)}
         hashes = [running_hash(np.array([self.numbers[w] for w in ws], np.uint64), size) for _, ws in texts]
+        self.words = [np.array([self.numbers[w] for w in ws], np.uint64) for _, ws in texts]
+        self.hashes = hashes
         seeds = np.concatenate([*hashes, np.zeros(0, np.uint64)])
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
         self.item = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])[order]
         self.at = np.concatenate([*map(np.arange, map(len, hashes)), np.zeros(0, np.int64)])[order].astype(int)
 
+    def _likely(self, hashes: np.ndarray) -> list[int]:
+        """Items that could be covered far enough if every shared seed were marked."""
+        low, high = np.searchsorted(self.seeds, hashes), np.searchsorted(self.seeds, hashes, "right")
+        low, n = low[high > low], (high - low)[high > low]
+        shared = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shared = shared[np.argsort(self.item[shared], kind="stable")]
+        items, firsts = np.unique(self.item[shared], return_index=True)
+        parts = np.split(self.at[shared], firsts[1:])
+        run = np.arange(self.size)
+        return [i for i, at in zip(items.tolist(), parts) if len(np.unique(at[:, None] + run)) >= self.least * self.lengths[i]]
+
+    def _matches(self, item: int, numbers: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Longest runs (item word, document word, length) shared with an item; ``hashes`` are sorted.
+
+        Only the places where a run begins and ends are kept, so that a word that
+        the document repeats without end takes one entry for each repetition.
+        """
+        words, size = self.words[item], self.size
+        begins, ends = [], []
+        low, high = (np.searchsorted(hashes, self.hashes[item], side) for side in ("left", "right"))
+        for i in np.flatnonzero(high > low).tolist():
+            here = places[low[i] : high[i]]
+            first, last = here == 0, here + size == len(numbers)
+            begin = here if i == 0 else here[first | (numbers[here - 1] != words[i - 1])]
+            end = here if i + size == len(words) else here[last | (numbers[np.minimum(here + size, len(numbers) - 1)] != words[i + size])]
+            begins.append(np.column_stack([np.full(len(begin), i), begin]))
+            ends.append(np.column_stack([np.full(len(end), i), end]))
+        begins, ends = np.concatenate(begins), np.concatenate(ends)
+        begins, ends = (x[np.lexsort((x[:, 0], x[:, 1] - x[:, 0]))] for x in (begins, ends))
+        return np.column_stack([begins, ends[:, 0] - begins[:, 0] + size])
+
     def covered(self, text: bytes | None) -> list[tuple[int, float, int, int, int]]:
         """(item id, coverage, tiles, first word, end) of each item that ``text`` covers far enough."""
         words = words_of(text)
@@ -88,20 +118,19 @@ class Benchmark:
         if not len(places):
             return []
         hashes = running_hash(numbers, self.size)[places]
-        low, high = np.searchsorted(self.seeds, hashes), np.searchsorted(self.seeds, hashes, "right")
-        shared: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for k in np.flatnonzero(high > low):
-            for s in range(low[k], high[k]):
-                shared[self.item[s]].append((int(self.at[s]), int(places[k])))
+        shared = self.seeds[np.searchsorted(self.seeds[:-1], hashes)] == hashes
+        if not shared.any():
+            return []
+        places, hashes = places[shared], hashes[shared]
+        likely = self._likely(np.unique(hashes))
+        order = np.argsort(hashes, kind="stable") if likely else []
         found = []
-        for item, seeds in shared.items():
-            possible = len({i + k for i, _ in seeds for k in range(self.size)})
-            if possible >= self.least * self.lengths[item]:
-                marked = tiles(seeds, self.size)
-                coverage = sum(n for *_, n in marked) / self.lengths[item]
-                if coverage >= self.least:
-                    ends = (min(j for _, j, _ in marked), max(j + n for _, j, n in marked))
-                    found.append((self.ids[item], coverage, len(marked), *ends))
+        for item in likely:
+            marked = tiles(self._matches(item, numbers, hashes[order], places[order]), self.size)
+            coverage = sum(n for *_, n in marked) / self.lengths[item]
+            if coverage >= self.least:
+                ends = (min(j for _, j, _ in marked), max(j + n for _, j, n in marked))
+                found.append((self.ids[item], coverage, len(marked), *ends))
         return sorted(found, key=lambda x: (x[0] is None, x[0]))
 
 

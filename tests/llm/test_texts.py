@@ -131,20 +131,45 @@ def test_leaks_are_found_whole_reordered_and_in_other_case():
     assert ids(" ".join([*w[:7], "x", *w[7:]])) == [(1, 1.0, 2)] * 2
 
 
-def test_tiles_are_the_longest_matches_and_do_not_overlap():
+def plain_tiles(item, text, size):
+    """Mark the longest run of unmarked words that both share, again and again."""
+    item, text, sizes = list(item), list(text), []
+    while True:
+        best = (size - 1, 0, 0)
+        for j in range(len(text)):
+            for i in range(len(item)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] is not None:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < size:
+            return sizes
+        sizes.append((j, n))
+        item[i : i + n] = text[j : j + n] = [None] * n
+
+
+def test_tiles_equal_marking_the_longest_match_again_and_again():
     random = np.random.default_rng(3)
-    for _ in range(200):
-        a, b = random.integers(0, 3, 20), random.integers(0, 3, 40)
-        seeds = [(i, j) for i in range(18) for j in range(38) if (a[i : i + 3] == b[j : j + 3]).all()]
-        found = decontaminate.tiles(seeds, 3)
-        assert all((a[i : i + n] == b[j : j + n]).all() for i, j, n in found)
-        for k in (0, 1):
-            taken = [x for t in found for x in range(t[k], t[k] + t[2])]
-            assert len(taken) == len(set(taken))
-        sizes = [n for *_, n in found]
-        assert sizes == sorted(sizes, reverse=True)
-        free = [(i, j) for i, j in seeds if not any(i < x + n and x < i + 3 or j < y + n and y < j + 3 for x, y, n in found)]
-        assert not free
+    found = 0
+    for _ in range(250):
+        item = "".join(random.choice(list("abc"), 18))
+        text = "".join(random.choice(list("abcd"), 40, p=[0.3, 0.3, 0.3, 0.1])) + item[9:] + "d" + item[:9]
+        marked = plain_tiles(item, text, 3)
+        tests = decontaminate.Benchmark([(1, " ".join(item))], 3, 0.8)
+        coverage = sum(n for _, n in marked) / len(item)
+        want = [(1, coverage, len(marked), min(j for j, _ in marked), max(j + n for j, n in marked))] if coverage >= 0.8 else []
+        assert tests.covered(" ".join(text).encode()) == want
+        found += bool(want)
+    assert found > 100
+
+
+def test_a_word_repeated_a_million_times_takes_seconds():
+    tests = decontaminate.Benchmark([(1, "very " * 60), (2, "very very good " * 20)])
+    began = time.monotonic()
+    assert tests.covered(b"very " * 1_000_000 + b"good") == [(1, 1.0, 1, 0, 60)]
+    assert time.monotonic() - began < 20
 
 
 def test_every_block_of_a_large_benchmark_is_looked_up(spark):
