@@ -10,7 +10,7 @@ of crossing a part from each state to each other is all that a part has to tell,
 so a conversation of any length is repaired as a whole without being gathered.
 
 Where far more messages share those turn numbers, as when a third of a table has
-none, the part is cut into pieces along the same order.
+none, the part is cut into pieces of about ``PART_TURNS`` messages along the same order.
 
 An exact repeat of a message counts once where its conversation id and turn number
 are known; without them equal messages are messages of their own.  Messages without
@@ -25,7 +25,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.batches import quoted
@@ -91,10 +91,14 @@ def render(roles: list[str | None], texts: list[str | None], enter: int, leave:
 
 
 def _crowded(turns: DataFrame, part: Column, part_turns: int) -> DataFrame:
-    """Parts (conv, part) with over twice as many messages as turn numbers, and how many ``pieces`` each turn needs."""
-    sizes = turns.where("conv is not null").groupBy("conv", part.alias("part")).count()
-    pieces = F.ceil(F.col("count") / part_turns).alias("pieces")
-    return stored(sizes.where(F.col("count") > 2 * part_turns).select("conv", "part", pieces), "crowded-turns")
+    """Turns of parts with over twice as many messages as turn numbers: their messages, and those ``before`` them."""
+    known = turns.where("conv is not null").select("conv", part.alias("part"), "turn")
+    full = known.groupBy("conv", "part").count().where(F.col("count") > 2 * part_turns).select("conv", "part")
+    sizes = known.join(stored(full, "crowded-parts"), ["conv", "part"]).groupBy("conv", "part", "turn").agg(F.count(F.lit(1)).alias("own"))
+    earlier = Window.partitionBy("conv", "part").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before")
+    names = [F.col(c).alias(f"{c}_") for c in ("conv", "part", "turn")]
+    return stored(sizes.select("*", before).select(*names, "own", "before"), "crowded-turns")
 
 
 def _told_apart(messages: DataFrame) -> DataFrame:
@@ -113,20 +117,21 @@ def format_conversations(
     """One row for each conversation and part of ``part_turns`` turn numbers, nearly always one.
 
     ``text`` is the rendered part; those of one conversation follow each other
-    by ``part`` and ``piece``.  ``n_merged``, ``n_relabelled`` and ``n_inserted`` count the
+    by ``part`` and ``piece``, and ``n_rows`` says how many there are.  ``n_merged``, ``n_relabelled`` and ``n_inserted`` count the
     repairs in it, and ``cost`` is that of the whole conversation.
     """
     names = {"conv": conv_col, "turn": turn_col, "role": role_col, "text": text_col}
     messages = turns.select(*[F.col(quoted(c)).alias(n) for n, c in names.items()])
     alone = F.when(F.col("conv").isNull(), F.xxhash64("turn", "role", "text", "copy"))
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit((1 << 62) // part_turns))
-    # The pieces of a turn are equal ranges of the hash by which its messages are ordered.
-    within = F.least(F.floor((F.col("order") / 2.0**64 + 0.5) * F.col("pieces")), F.col("pieces") - 1)
-    piece = F.coalesce(F.pmod("turn", F.lit(part_turns)), F.lit(0)) * F.col("pieces") + within
+    # A message's place is estimated from the hash by which its turn is ordered; pieces are runs of about equal size.
+    piece = F.floor((F.col("before") + (F.col("order") / 2.0**64 + 0.5) * F.col("own")) / part_turns)
+    crowded = _crowded(messages, part, part_turns)
+    at = [F.col("conv") == F.col("conv_"), F.col("part") == F.col("part_"), F.col("turn").eqNullSafe(F.col("turn_"))]
     parts = (
         _told_apart(messages)
         .select("*", alone.alias("alone"), part.alias("part"), F.xxhash64("role", "text", "copy").alias("order"))
-        .join(_crowded(messages, part, part_turns), ["conv", "part"], "left")
+        .join(crowded, at, "left")
         .groupBy("conv", "alone", "part", F.coalesce(piece, F.lit(0)).cast("bigint").alias("piece"))
         .agg(F.sort_array(F.collect_list(F.struct("turn", "order", F.lower(F.trim("role")).alias("role"), "text"))).alias("m"))
         .select("conv", "alone", "part", "piece", F.col("m.role").alias("roles"), F.col("m.text").alias("texts"))
@@ -136,7 +141,7 @@ def format_conversations(
     def crossing(roles: pd.Series) -> pd.Series:
         return roles.map(lambda r: np.ravel([cheapest(list(r), s)[0] for s in range(len(STATES))]))
 
-    @F.pandas_udf("array<struct<part:bigint,piece:bigint,enter:int,leave:int,cost:bigint>>")
+    @F.pandas_udf("array<struct<part:bigint,piece:bigint,enter:int,leave:int,cost:bigint,rows:bigint>>")
     def ways(costs: pd.Series) -> pd.Series:
         return costs.map(_ways)
 
@@ -146,10 +151,10 @@ def format_conversations(
         .groupBy(*conv)
         .agg(F.sort_array(F.collect_list(F.struct("part", "piece", "costs"))).alias("costs"))
         .select(F.col("conv").alias("conv_"), F.col("alone").alias("alone_"), F.explode(ways("costs")).alias("way"))
-        .select("conv_", "alone_", F.col("way.part").alias("part_"), F.col("way.piece").alias("piece_"), "way.enter", "way.leave", "way.cost")
+        .select("conv_", "alone_", F.col("way.part").alias("part_"), F.col("way.piece").alias("piece_"), "way.enter", "way.leave", "way.cost", "way.rows")
     )
     same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in conv] + [F.col(c) == F.col(f"{c}_") for c in ("part", "piece")]
-    joined = parts.join(chosen, same).select("conv", "part", "piece", "roles", "texts", "enter", "leave", "cost")
+    joined = parts.join(chosen, same).select("conv", "part", "piece", "roles", "texts", "enter", "leave", "cost", "rows")
 
     def write(batches):
         for batch in batches:
@@ -159,14 +164,15 @@ def format_conversations(
             ]
             counts = [Counter(r.split()[0] for r in repaired) for repaired, _ in done]
             yield pd.DataFrame({
-                "conv": batch["conv"], "part": batch["part"], "piece": batch["piece"], "n_messages": [len(r) for r, _ in done], "cost": batch["cost"],
+                "conv": batch["conv"], "part": batch["part"], "piece": batch["piece"], "n_rows": batch["rows"],
+                "n_messages": [len(r) for r, _ in done], "cost": batch["cost"],
                 "n_merged": [c["merge"] for c in counts], "n_relabelled": [c["relabel"] for c in counts],
                 "n_inserted": [c["insert"] for c in counts], "text": [t for _, t in done],
             })
 
     conv_type = turns.schema[conv_col].dataType.simpleString()
     schema = (
-        f"conv {conv_type}, part bigint, piece bigint, n_messages bigint, cost bigint, "
+        f"conv {conv_type}, part bigint, piece bigint, n_rows bigint, n_messages bigint, cost bigint, "
         "n_merged bigint, n_relabelled bigint, n_inserted bigint, text string"
     )
     return joined.mapInPandas(write, schema).withColumnRenamed("conv", conv_col)
@@ -183,6 +189,6 @@ def _ways(parts: list[dict]) -> list[dict]:
         cost = through.min(axis=0)
     state, out = int(cost.argmin()), []
     for part, before in zip(reversed(parts), reversed(came)):
-        out.append({"part": part["part"], "piece": part["piece"], "enter": int(before[state]), "leave": state, "cost": int(cost.min())})
+        out.append({"part": part["part"], "piece": part["piece"], "enter": int(before[state]), "leave": state, "cost": int(cost.min()), "rows": len(parts)})
         state = int(before[state])
     return out[::-1]

@@ -187,3 +187,11 @@ def test_equal_messages_without_ids_all_stay(spark):
         mine = [r for r in found if r["conv_id"] == 1]
         assert "".join(r["text"] for r in mine).count("yes\n") == 60 and sum(r["n_messages"] for r in mine) == 61
         assert part_turns == 1000 or max(r["n_messages"] for r in mine) <= 20
+
+
+def test_crowded_conversations_give_few_pieces_of_even_size(spark):
+    turns = [(1, i % 40, "user", f"message {i}") for i in range(4000)] + [(1, 3, "assistant", f"reply {i}") for i in range(3000)]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    found = chat.format_conversations(table, part_turns=100).collect()
+    assert sum(r["n_messages"] for r in found) == 7000 and max(r["n_messages"] for r in found) < 200
+    assert {r["n_rows"] for r in found} == {len(found)} and len(found) <= 71
