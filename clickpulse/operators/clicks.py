@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import parsing as P
@@ -125,3 +125,17 @@ def unique_clicks(clicks: DataFrame) -> DataFrame:
     key = [F.col("event_id"), F.when(F.col("event_id").isNull(), F.col("msg_id")).alias("_msg")]
     first = F.min_by(F.struct(*clicks.columns), "msg_id").alias("_first")
     return clicks.groupBy(*key).agg(first).select("_first.*")
+
+
+def distinct_counts(clicks: DataFrame, keys: Sequence[Column | str], values: dict[str, str]) -> DataFrame:
+    """``clicks`` per key, and for each name in ``values`` how many different values its column has.
+
+    Counting several columns' values at once copies each row for every column, so
+    clicks with the same key and values are first summed.
+    """
+    by = [F.col(k) if isinstance(k, str) else k for k in keys]
+    summed = clicks.groupBy(*by, *[F.col(c).alias(f"_{name}") for name, c in values.items()]).agg(F.count(F.lit(1)).alias("_n"))
+    names = [c for c in summed.columns if not c.startswith("_")]
+    return summed.groupBy(*names).agg(
+        F.sum("_n").alias("clicks"), *[F.countDistinct(f"_{name}").alias(name) for name in values]
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.urls import url_path
-from clickpulse.operators.clicks import timed_clicks, unique_clicks, visits
+from clickpulse.operators.clicks import distinct_counts, timed_clicks, unique_clicks, visits
 from clickpulse.session import checkpointed, use_utc
 from clickpulse.sources.tables import click_messages, reviewed_users
 
@@ -23,11 +23,7 @@ def _timed(spark: SparkSession, root: str) -> DataFrame:
 def bot_suspects_by_ip(spark: SparkSession, root: str, threshold: int = 30) -> DataFrame:
     """(minute, IP) pairs with at least ``threshold`` clicks."""
     t = _timed(spark, root).where(F.col("ip_address").isNotNull())
-    g = t.groupBy(_minute().alias("window_start"), "ip_address").agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.countDistinct("user_id").alias("users"),
-        F.countDistinct("page_url").alias("pages"),
-    )
+    g = distinct_counts(t, [_minute().alias("window_start"), "ip_address"], {"users": "user_id", "pages": "page_url"})
     return g.where(F.col("clicks") >= threshold)
 
 
