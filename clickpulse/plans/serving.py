@@ -163,6 +163,9 @@ def traffic_anomaly_scores(spark: SparkSession, root: str, history: int = 60, z_
     if lo is None:
         return latest.select("window_start", "page_url", "click_count",
                              *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "z")])
+    # A page with fewer clicks in all never has that mean; this keeps rare pages from being filled with zeros.
+    total = F.sum("click_count").over(Window.partitionBy("page_url"))
+    latest = latest.withColumn("_total", total).where(F.col("_total") >= mean_min * history).drop("_total")
     stats = series.trailing_stats(latest, history).where(
         (F.col("m") >= F.lit(lo + history)) & (F.col("m") <= F.lit(hi))
     )

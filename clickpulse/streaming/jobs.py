@@ -471,7 +471,9 @@ def drop_alert_writer(closed_path: str, alerts_path: str, ratio: float = 0.5,
     A batch holds the minutes that the watermark has just closed, all later
     than those of earlier batches.  They are stored under the batch id and
     compared minute over minute, absent minutes as zero; of earlier batches
-    only the newest closed minute is needed.  ``min_prev`` is at least 1.
+    only the newest closed minute is needed.  Each batch hands on, beside
+    ``closed_path``, which batch holds it, so that none looks through the earlier
+    ones.  ``min_prev`` is at least 1.
     """
     from clickpulse.operators import series
 
@@ -480,11 +482,16 @@ def drop_alert_writer(closed_path: str, alerts_path: str, ratio: float = 0.5,
         closed = serving_projection(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
             _, newest = series.span(closed)
+            marks = read_output(spark, f"{closed_path}_newest", "batch_id bigint, holder bigint")
+            mark = marks.where(F.col("batch_id") == batch_id - 1).select("holder").first()
+            last_batch = mark[0] if mark else None
+            holder = last_batch if newest is None else batch_id
+            now = spark.createDataFrame([(batch_id, holder)], "batch_id bigint, holder bigint")
+            write_batch_partitions(now, f"{closed_path}_newest", partitions=("batch_id",), sort=())
             if newest is None:
                 return
             write_batch_partitions(closed, closed_path, partitions=("batch_id",), sort=SORT)
             stored = read_output(spark, closed_path, CLOSED_SCHEMA)
-            last_batch = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
             before = stored.where(F.col("batch_id") == F.lit(last_batch))
             _, seen = series.span(before)
             minute = series.minute_index(F.col("window_start"))
