@@ -3,8 +3,9 @@
 Unit vectors with cosine c or more lie within squared distance 2 - 2c.  Cut
 into blocks of equal size, at least one block must lie within its share of that
 distance.  For each block the vectors are sorted by its first coordinate and
-cut into chunks; only chunks within reach are joined, pairs beyond the block's
-share are passed over, and the rest are verified in double precision.
+cut into chunks, several where very many vectors share a coordinate.  Only
+chunks within reach are joined, pairs beyond the block's share are passed over,
+and the rest are verified in double precision.
 
 A pair counts in the first block that admits it.  Tasks return link counts and
 the few links that connect a group, not its pairs.  Equal vectors are joined as
@@ -53,6 +54,18 @@ def rotation(sample: np.ndarray, blocks: int) -> np.ndarray:
     return np.ascontiguousarray(directions[:, [i for b in range(blocks) for i in range(b, size, blocks)]])
 
 
+def chunks_within(cuts: list[float], x: np.ndarray, ids: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    """Each row's home chunk, and the first and last chunk that can hold rows within ``reach`` of it.
+
+    Where very many rows share a coordinate, several cuts are equal.  The
+    chunks that these cuts bound then share one range, and its rows are dealt
+    to them by id; rows within reach of one are within reach of all.
+    """
+    lowest = np.concatenate([[0], np.searchsorted(cuts, cuts, "left") + 1]).astype(np.int64)
+    home, first, last = (np.searchsorted(cuts, v, "right") for v in (x, x - reach, x + reach))
+    return lowest[home] + ids % (home - lowest[home] + 1), lowest[first], last
+
+
 def _group_links(part: pd.DataFrame, block: int, edges: list[int], shares: list[float], least: float) -> pd.DataFrame:
     """Links between the rows at home in either chunk, or among those of one chunk."""
     part = part.sort_values("id", ignore_index=True)
@@ -122,9 +135,9 @@ def _links(vectors: DataFrame, size: int, least: float, blocks: int, chunk_rows:
     def deal(batches):
         for batch in batches:
             for b in range(blocks):
-                x, reach = batch[f"x{b}"].to_numpy(), math.sqrt(shares[b]) * (1 + 1e-9)
-                home, first, last = (np.searchsorted(cuts[b], v, "right") for v in (x, x - reach, x + reach))
-                row = np.repeat(np.arange(len(x)), last - first + 1)
+                reach = math.sqrt(shares[b]) * (1 + 1e-9)
+                home, first, last = chunks_within(cuts[b], batch[f"x{b}"].to_numpy(), batch["id"].to_numpy(), reach)
+                row = np.repeat(np.arange(len(home)), last - first + 1)
                 other = np.arange(len(row)) - np.repeat(np.cumsum(last - first + 1) - (last - first + 1), last - first + 1) + first[row]
                 yield pd.DataFrame({
                     "block": b, "low": np.minimum(home[row], other), "high": np.maximum(home[row], other), "home": home[row],

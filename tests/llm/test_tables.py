@@ -77,10 +77,25 @@ def test_close_fingerprints_share_a_choice_of_blocks(distance):
         assert any(flips & m == 0 for m in masks)
 
 
-def test_near_duplicate_vectors_equal_brute_force(spark):
+def test_chunks_stay_small_where_rows_share_a_coordinate():
+    random = np.random.default_rng(8)
+    x = np.concatenate([np.zeros(700), random.normal(size=200), np.full(100, 0.5)])
+    cuts = np.quantile(x, np.arange(1, 20) / 20, method="lower").tolist()
+    home, first, last = embeddings.chunks_within(cuts, x, random.permutation(len(x)), 0.1)
+    assert np.bincount(home).max() <= 150
+    near = np.abs(x[:, None] - x) <= 0.1
+    assert ((first[:, None] <= home) & (home <= last[:, None]))[near].all()
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_near_duplicate_vectors_equal_brute_force(spark, shared):
     random = np.random.default_rng(6)
     base = random.normal(size=(12, 16))
     vectors = [(b + random.normal(size=16) * s).tolist() for b in base for s in (0, 0.15, 0.3, 0.4, 0.5, 0.5)]
+    if shared:
+        # Vectors along the axes, which have most coordinates in common, and others close to them.
+        axes = np.eye(80)
+        vectors = [*axes.tolist(), *(axes[:60] + axes[1:61] * 0.4).tolist()]
     vectors += [vectors[0], (2 * np.array(vectors[0])).tolist(), [0.0] * 16, None, [], [float("nan")] * 16, [1.0, None] * 8, [1.0, 2.0], [2.0, 4.0]]
     table = spark.createDataFrame([(i, v, "clash") for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, kept string")
 
