@@ -14,6 +14,9 @@ from clickpulse.plans.engagement import GAP, sessionized
 from clickpulse.session import checkpointed, use_utc
 from clickpulse.sources.tables import click_messages
 
+# Over how many tasks one visitor's rows are dealt.
+SPREAD = 64
+
 
 def related_items(spark: SparkSession, root: str, k: int = 10, least_sessions: int = 2, per_minute: int = 20,
                   gap_seconds: int = GAP) -> DataFrame:
@@ -32,7 +35,10 @@ def related_items(spark: SparkSession, root: str, k: int = 10, least_sessions: i
         .agg(F.count(F.lit(1)).alias("clicks"))
     )
     automated = seen.groupBy("user_id", "minute").agg(F.sum("clicks").alias("clicks")).where(F.col("clicks") >= per_minute)
-    items = seen.where(F.col("item").isNotNull()).join(automated.select("user_id").distinct(), "user_id", "left_anti")
+    # A crawler can have a large share of all rows, so those are told apart in several tasks.
+    part = F.pmod(F.xxhash64("minute", "item"), F.lit(SPREAD)).cast("int")
+    known = automated.select("user_id").distinct().select("user_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    items = seen.where(F.col("item").isNotNull()).withColumn("part", part).join(known, ["user_id", "part"], "left_anti")
     pairs = shared_pairs(items, ["user_id", "session_start"], "item", least_sessions)
     both = F.array(
         F.struct(F.col("a").alias("item"), F.col("b").alias("related_item"), F.col("shared").alias("sessions")),
