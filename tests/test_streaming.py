@@ -228,3 +228,16 @@ def test_kafka_reader_gets_its_options():
         "format": "kafka", "kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "clicks", "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "500", "minPartitions": "64",
     }
+
+
+def test_state_is_cut_for_a_batch_not_for_the_largest_table(spark, scratch):
+    _stage(spark, f"{scratch}/topic", only=(0, 1))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.run_to_end(jobs.window_counts_to_parquet(folder_messages(spark, f"{scratch}/topic"), f"{scratch}/counts", f"{scratch}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [d for d in os.listdir(f"{scratch}/ck/state/0") if d.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
