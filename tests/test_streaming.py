@@ -241,3 +241,11 @@ def test_state_is_cut_for_a_batch_not_for_the_largest_table(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [d for d in os.listdir(f"{scratch}/ck/state/0") if d.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
+
+
+def test_one_batch_is_read_from_its_own_folder(spark, scratch):
+    rows = spark.createDataFrame([(1, 5), (2, 6)], "n bigint, batch_id bigint")
+    jobs.write_batch_partitions(rows, f"{scratch}/table", ("batch_id",), ("n",))
+    found = [jobs.read_batch(spark, f"{scratch}/table", "n bigint, batch_id bigint", b) for b in (6, 7)]
+    assert [[tuple(r) for r in f.collect()] for f in found] == [[(2, 6)], []]
+    assert len(found[0].inputFiles()) == 1
