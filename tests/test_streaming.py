@@ -249,3 +249,18 @@ def test_one_batch_is_read_from_its_own_folder(spark, scratch):
     found = [jobs.read_batch(spark, f"{scratch}/table", "n bigint, batch_id bigint", b) for b in (6, 7)]
     assert [[tuple(r) for r in f.collect()] for f in found] == [[(2, 6)], []]
     assert len(found[0].inputFiles()) == 1
+
+
+def test_merging_a_batch_leaves_the_other_hours_files(spark, scratch):
+    log = "query_name string, window_start timestamp, window_end timestamp, page_url string, click_count bigint, month int, batch_id bigint"
+    row = lambda hour, n, batch: ("q", dt.datetime(2025, 7, 8, hour), dt.datetime(2025, 7, 8, hour, 1), "a", n, 202507, batch)
+    from clickpulse.session import checkpoint_root, ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark, checkpoint_root(spark))
+    write = jobs.upsert_writer(f"{scratch}/table")
+    write(spark.createDataFrame([row(10, 1, 0), row(11, 1, 0)], log), 0)
+    files = set(spark.read.parquet(f"{scratch}/table").inputFiles())
+    write(spark.createDataFrame([row(11, 4, 1)], log), 1)
+    table = spark.read.parquet(f"{scratch}/table")
+    assert len(files & set(table.inputFiles())) == 1
+    assert sorted((r.window_start.hour, r.click_count) for r in table.collect()) == [(10, 1), (11, 4)]
