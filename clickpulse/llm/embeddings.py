@@ -2,10 +2,11 @@
 
 Unit vectors with cosine c or more lie within squared distance 2 - 2c.  Cut
 into blocks of equal size, at least one block must lie within its share of that
-distance.  For each block the vectors are sorted by its first coordinate and
-cut into chunks, several where very many vectors share a coordinate.  Only
-chunks within reach are joined, pairs beyond the block's share are passed over,
-and the rest are verified in double precision.
+distance.  The vectors are stored once, in chunks along the direction of their
+greatest spread, several where very many vectors share a coordinate.  Each task
+reads two parts of that table and compares their chunks within reach, so no
+vector is copied for the chunks it meets.  Pairs beyond every block's share are
+passed over, and the rest are verified in double precision.
 
 A pair counts in the first block that admits it.  Tasks return link counts and
 the few links that connect a group, not its pairs.  Equal vectors are joined as
@@ -41,8 +42,8 @@ def comparable(vector: Column) -> Column:
     return F.coalesce(~broken & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    x = np.stack(vectors.to_list()).astype(np.float64)
+def _unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
+    x = np.stack(list(vectors)).astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
@@ -66,45 +67,38 @@ def chunks_within(cuts: list[float], x: np.ndarray, ids: np.ndarray, reach: floa
     return lowest[home] + ids % (home - lowest[home] + 1), lowest[first], last
 
 
-def _group_links(part: pd.DataFrame, block: int, edges: list[int], shares: list[float], least: float) -> pd.DataFrame:
-    """Links between the rows at home in either chunk, or among those of one chunk."""
-    part = part.sort_values("id", ignore_index=True)
-    z = np.frombuffer(b"".join(part["z"]), np.float64).reshape(len(part), -1)
-    ids, copies = part["id"].to_numpy(), part["copies"].to_numpy()
-    left = np.flatnonzero(part["home"] == part["low"])
-    right = left if part["low"].iat[0] == part["high"].iat[0] else np.flatnonzero(part["home"] == part["high"])
-    own = slice(edges[block], edges[block + 1])
-    y = z[right][:, own].astype(np.float32)
-    y = np.hstack([-2 * y, (y * y).sum(axis=1, keepdims=True), np.ones((len(y), 1), np.float32)])
-    counts = np.zeros(len(part), np.int64)
-    a = b = np.zeros(0, np.int64)
-    for start in range(0, len(left), 512):
-        rows = left[start : start + 512]
-        x = z[rows][:, own].astype(np.float32)
-        x = np.hstack([x, np.ones((len(x), 1), np.float32), (x * x).sum(axis=1, keepdims=True)])
-        near = np.flatnonzero((x @ y.T).ravel() <= shares[block] + 1e-4)
-        for cut in range(0, len(near), _PAIRS_AT_ONCE):
-            i, j = np.divmod(near[cut : cut + _PAIRS_AT_ONCE], len(right))
-            i, j = rows[i], right[j]
-            if right is left:
-                i, j = i[i < j], j[i < j]
-            apart = (z[i] - z[j]) ** 2
-            apart = [apart[:, lo:hi].sum(axis=1) for lo, hi in zip(edges[: block + 1], edges[1:])]
-            first = apart[block] <= shares[block]
-            for earlier in range(block):
-                first &= apart[earlier] > shares[earlier]
-            i, j = i[first], j[first]
-            linked = (z[i] * z[j]).sum(axis=1) >= least
-            i, j = i[linked], j[linked]
-            np.add.at(counts, i, copies[j])
-            np.add.at(counts, j, copies[i])
-            if len(i):
-                a, b = spanning_links(np.concatenate([a, i]), np.concatenate([b, j]))
-    some = np.flatnonzero(counts)
-    return pd.concat([
-        pd.DataFrame({"a": ids[some], "b": ids[some], "n": counts[some]}),
-        pd.DataFrame({"a": ids[a], "b": ids[b], "n": np.zeros(len(a), np.int64)}),
-    ])
+def _pair_links(left: tuple, right: tuple, edges: list[int], shares: list[float], least: float) -> tuple[np.ndarray, ...]:
+    """Link counts (id, n) and connecting links (a, b) between two chunks (ids, copies, z), or within one given twice."""
+    (a_ids, a_copies, a), (b_ids, b_copies, b) = left, right
+    counts = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    low = high = np.zeros(0, np.int64)
+    for block, share in enumerate(shares):
+        own = slice(edges[block], edges[block + 1])
+        y = b[:, own].astype(np.float32)
+        y = np.hstack([-2 * y, (y * y).sum(axis=1, keepdims=True), np.ones((len(y), 1), np.float32)])
+        for start in range(0, len(a), 512):
+            x = a[start : start + 512, own].astype(np.float32)
+            x = np.hstack([x, np.ones((len(x), 1), np.float32), (x * x).sum(axis=1, keepdims=True)])
+            near = np.flatnonzero((x @ y.T).ravel() <= share + 1e-4)
+            for cut in range(0, len(near), _PAIRS_AT_ONCE):
+                i, j = np.divmod(near[cut : cut + _PAIRS_AT_ONCE], len(b))
+                i += start
+                if left is right:
+                    i, j = i[i < j], j[i < j]
+                apart = (a[i] - b[j]) ** 2
+                apart = [apart[:, lo:hi].sum(axis=1) for lo, hi in zip(edges[: block + 1], edges[1:])]
+                first = apart[block] <= share
+                for earlier in range(block):
+                    first &= apart[earlier] > shares[earlier]
+                i, j = i[first], j[first]
+                linked = (a[i] * b[j]).sum(axis=1) >= least
+                i, j = i[linked], j[linked]
+                np.add.at(counts[0], i, b_copies[j])
+                np.add.at(counts[1], j, a_copies[i])
+                if len(i):
+                    low, high = spanning_links(np.concatenate([low, a_ids[i]]), np.concatenate([high, b_ids[j]]))
+    ids, n = np.concatenate([a_ids, b_ids]), np.concatenate(counts)
+    return ids[n > 0], n[n > 0], low, high
 
 
 def _links(vectors: DataFrame, size: int, least: float, blocks: int, chunk_rows: int) -> DataFrame:
@@ -116,38 +110,70 @@ def _links(vectors: DataFrame, size: int, least: float, blocks: int, chunk_rows:
     sizes = [len(range(b, size, blocks)) for b in range(blocks)]
     edges = [0, *np.cumsum(sizes).tolist()]
     shares = [(2 - 2 * least) * s / size * (1 + 1e-9) + 1e-12 for s in sizes]
+    reach = math.sqrt(sum(shares)) * (1 + 1e-9)
+    kind = np.float32 if dict(vectors.dtypes)["vector"] == "array<float>" else np.float64
 
-    def rotate(batches):
+    def along(batches):
         for batch in batches:
             if len(batch):
-                z = _unit(batch["vector"]) @ turn
-                firsts = {f"x{b}": z[:, edges[b]] for b in range(blocks)}
-                yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "z": [r.tobytes() for r in z], **firsts})
+                yield pd.DataFrame({"x": _unit(batch["vector"]) @ turn[:, 0]})
 
-    names = [f"x{b}" for b in range(blocks)]
-    schema = "id bigint, copies bigint, z binary, " + ", ".join(f"{x} double" for x in names)
-    rotated = stored(vectors.select("id", "copies", "vector").mapInPandas(rotate, schema), "rotated")
     chunks = math.ceil(n / chunk_rows)
-    cuts = [[]] * blocks
+    cuts = []
     if chunks > 1:
-        cuts = rotated.approxQuantile(names, [k / chunks for k in range(1, chunks)], 0.1 / chunks)
+        spread = vectors.select("vector").mapInPandas(along, "x double")
+        cuts = spread.approxQuantile("x", [k / chunks for k in range(1, chunks)], 0.1 / chunks)
 
     def deal(batches):
         for batch in batches:
-            for b in range(blocks):
-                reach = math.sqrt(shares[b]) * (1 + 1e-9)
-                home, first, last = chunks_within(cuts[b], batch[f"x{b}"].to_numpy(), batch["id"].to_numpy(), reach)
-                row = np.repeat(np.arange(len(home)), last - first + 1)
-                other = np.arange(len(row)) - np.repeat(np.cumsum(last - first + 1) - (last - first + 1), last - first + 1) + first[row]
+            if len(batch):
+                x = _unit(batch["vector"]) @ turn[:, 0]
+                home, first, last = chunks_within(cuts, x, batch["id"].to_numpy(), reach)
+                packed = [np.asarray(v, kind).tobytes() for v in batch["vector"]]
                 yield pd.DataFrame({
-                    "block": b, "low": np.minimum(home[row], other), "high": np.maximum(home[row], other), "home": home[row],
-                    "id": batch["id"].to_numpy()[row], "copies": batch["copies"].to_numpy()[row], "z": batch["z"].to_numpy()[row],
+                    "home": home, "low": first, "high": last, "id": batch["id"], "copies": batch["copies"], "vector": packed,
                 })
 
-    dealt = rotated.mapInPandas(deal, "block int, low int, high int, home int, id bigint, copies bigint, z binary")
-    return dealt.groupBy("block", "low", "high").applyInPandas(
-        lambda part: _group_links(part, int(part["block"].iat[0]), edges, shares, least), _LINKS
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({
+            "home": part["home"].iloc[:1], "low": part["low"].min(), "high": part["high"].max(),
+            "ids": part["id"].to_numpy(np.int64).tobytes(), "copies": part["copies"].to_numpy(np.int64).tobytes(),
+            "vectors": b"".join(part["vector"]),
+        })
+
+    dealt = vectors.select("id", "copies", "vector").mapInPandas(
+        deal, "home int, low int, high int, id bigint, copies bigint, vector binary"
     )
+    left = stored(dealt.groupBy("home").applyInPandas(
+        pack, "home int, low int, high int, ids binary, copies binary, vectors binary"
+    ), "vector-chunks")
+    right = left.select(*[F.col(c).alias(f"other_{c}") for c in ("home", "ids", "copies", "vectors")])
+    # Each two chunks meet once, half of them in either order, which gives all tasks their share.
+    odd = (F.col("home") + F.col("other_home")) % 2 == 1
+    once = F.when(odd, F.col("home") < F.col("other_home")).otherwise(F.col("home") >= F.col("other_home"))
+    pairs = left.join(right.hint("shuffle_replicate_nl"), once & F.col("other_home").between(F.col("low"), F.col("high")))
+
+    def unpack(ids: bytes, copies: bytes, vectors: bytes) -> tuple[np.ndarray, ...]:
+        x = np.frombuffer(vectors, kind).reshape(-1, size)
+        return np.frombuffer(ids, np.int64), np.frombuffer(copies, np.int64), _unit(x) @ turn
+
+    def compare(batches):
+        ids = counts = a = b = np.zeros(0, np.int64)
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                one = unpack(row.ids, row.copies, row.vectors)
+                two = one if row.home == row.other_home else unpack(row.other_ids, row.other_copies, row.other_vectors)
+                more, n, low, high = _pair_links(one, two, edges, shares, least)
+                ids, index = np.unique(np.concatenate([ids, more]), return_inverse=True)
+                total = np.zeros(len(ids), np.int64)
+                np.add.at(total, index, np.concatenate([counts, n]))
+                counts = total
+                if len(low):
+                    a, b = spanning_links(np.concatenate([a, low]), np.concatenate([b, high]))
+        yield pd.DataFrame({"a": ids, "b": ids, "n": counts})
+        yield pd.DataFrame({"a": a, "b": b, "n": np.zeros(len(a), np.int64)})
+
+    return pairs.drop("low", "high").mapInPandas(compare, _LINKS)
 
 
 def near_duplicate_vectors(

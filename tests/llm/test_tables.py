@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from clickpulse.llm import chat, embeddings, simhash, urls
+from clickpulse.llm import chat, components, embeddings, simhash, urls
 from clickpulse.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, fingerprint string, component_id string"
@@ -115,6 +115,23 @@ def test_near_duplicate_vectors_equal_brute_force(spark, shared):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_near_duplicate_vectors_are_stored_once_however_many_chunks(spark, monkeypatch):
+    """The table that tasks compare holds each vector once, not once for every chunk within reach."""
+    kept = {}
+
+    def stored(df, job):
+        kept[job] = components.stored(df, job)
+        return kept[job]
+
+    monkeypatch.setattr(embeddings, "stored", stored)
+    vectors = np.random.default_rng(9).normal(size=(300, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    assert embeddings.near_duplicate_vectors(table, chunk_rows=20).count() == 300
+    chunks = kept["vector-chunks"].selectExpr("length(vectors) AS size").collect()
+    assert len(chunks) > 10
+    assert sum(r["size"] for r in chunks) == 300 * 16 * 4
+
+
 def test_urls_take_the_longest_rule_that_fits(spark):
     random = np.random.default_rng(7)
     rules = [("com", "/", "allow"), ("b.com", "/x/", "block"), ("a.b.com", "/", "allow"), ("a.b.com", "/x/y", "block"), ("org", "", "block"), (None, "/", "block")]
